@@ -70,6 +70,9 @@ class Detector:
         base = readings.select(*[F.col(k) for k in self.keys], *cols)
         bucket_aggs = [
             F.min("barometric_reading").alias("_bmin"),
+            F.max("barometric_reading").alias("_bmax"),
+            F.sum("barometric_reading").alias("_bsum"),
+            F.sum(_b() * _b()).alias("_bsq"),
             F.min("latitude").alias("_lat"),
             F.min("longitude").alias("_lon"),
             F.min("epoch_s").alias("_tmin"),
@@ -114,10 +117,13 @@ class Detector:
     # ---- per-series tables -------------------------------------------------
 
     def stats(self) -> DataFrame:
-        """keys, n_readings, min_reading, latitude, longitude (independent minima), first_s, last_s."""
+        """keys, n_readings, min/max/sum/sum of squares of readings, latitude, longitude, first_s, last_s."""
         return self._once("stats", lambda: self.buckets.groupBy(*self.keys).agg(
             F.sum("_count").cast("int").alias("n_readings"),
             F.min("_bmin").alias("min_reading"),
+            F.max("_bmax").alias("max_reading"),
+            F.sum("_bsum").alias("sum_reading"),
+            F.sum("_bsq").alias("sumsq_reading"),
             F.min("_lat").alias("latitude"),
             F.min("_lon").alias("longitude"),
             F.min("_tmin").alias("first_s"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aloft.operators import decode, series
+from aloft.operators import decode, episodes, series
+from aloft.operators import messages as messages_ops
 from aloft.operators.detector import Detector
 from aloft.params import DEFAULT, DetectorParams
 from aloft.sources.tables import read_table
@@ -160,3 +161,92 @@ def top_talkers(spark: SparkSession, tables: str, k: int = 10, spread: int = 64)
     ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("window_start").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select("window_start", F.col("rank").cast("int").alias("rank"),
                                                    "device_id", "n_readings")
+
+
+# ---- message log ----------------------------------------------------------------
+
+def message_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Telemetry messages per ten-second arrival window, malformed and repeated ones included."""
+    return messages_ops.message_counts(messages(spark, tables))
+
+
+def reject_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejected messages per partition, arrival hour and reason, with their share of the hour."""
+    msgs = messages(spark, tables)
+    return messages_ops.reject_summary(msgs, decode.telemetry_rejects(msgs))
+
+
+def low_reading_blocks(spark: SparkSession, tables: str) -> DataFrame:
+    """Per partition, each full block of 100 messages and whether any reading in it fell below 370."""
+    return messages_ops.low_reading_blocks(decode.parse_telemetry(messages(spark, tables)))
+
+
+def late_readings(spark: SparkSession, tables: str) -> DataFrame:
+    """Accepted readings that arrived ten seconds or more after their minute closed."""
+    return messages_ops.late_readings(decode_telemetry(spark, tables))
+
+
+def arrival_lag_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Delivery delay per partition: median, 95th and 99th percentile, maximum."""
+    return messages_ops.arrival_lag_quantiles(decode_telemetry(spark, tables))
+
+
+def approx_top_talkers(spark: SparkSession, tables: str) -> DataFrame:
+    """Drones that sent at least one percent of all accepted readings."""
+    return messages_ops.approx_top_talkers(decode_telemetry(spark, tables))
+
+
+def approx_active_devices(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of distinct drones reporting in each one-minute event window."""
+    return messages_ops.active_devices(decode_telemetry(spark, tables))
+
+
+# ---- status over time ---------------------------------------------------------------
+
+def on_time_status(spark: SparkSession, tables: str) -> DataFrame:
+    """Drone-minute status from the readings that arrived within ten seconds of the minute's end."""
+    on_time = series.with_window(messages_ops.on_time(decode_telemetry(spark, tables)))
+    return status_of(on_time).select(*STATUS)
+
+
+def late_window_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    """Drone-minutes whose status changes when late readings are waited for."""
+    full = device_status(spark, tables)
+    early = on_time_status(spark, tables).select(
+        *KEYS, F.col("n_readings").alias("n_on_time"),
+        F.col("malfunctioning").alias("on_time_malfunctioning"), F.col("crashed").alias("on_time_crashed"))
+    joined = full.join(early, KEYS, "left")
+    differs = (F.col("n_on_time").isNull() | (F.col("n_on_time") != F.col("n_readings"))
+               | (F.col("on_time_malfunctioning") != F.col("malfunctioning"))
+               | (F.col("on_time_crashed") != F.col("crashed")))
+    return joined.filter(differs).select(*KEYS, "n_on_time", F.col("n_readings").alias("n_all"),
+                                         "on_time_malfunctioning", "on_time_crashed", "malfunctioning", "crashed")
+
+
+def sliding_malfunctions(spark: SparkSession, tables: str, width_s: int = 60, slide_s: int = 30) -> DataFrame:
+    """Drone status on one-minute windows sliding every thirty seconds; each reading is in two windows."""
+    r = decode_telemetry(spark, tables)
+    first = (F.floor(F.col("epoch_s") / slide_s) * slide_s).cast("long")
+    starts = F.array(*[first - F.lit(k * slide_s) for k in range(width_s // slide_s)])
+    windows = r.withColumn("window_start", F.explode(starts))
+    return status_of(windows).select(*STATUS)
+
+
+def crash_onsets(spark: SparkSession, tables: str) -> DataFrame:
+    """The first crashed minute of each crash episode of a drone."""
+    return episodes.crash_onsets(device_status(spark, tables))
+
+
+def crash_hotspots(spark: SparkSession, tables: str) -> DataFrame:
+    """Crash episodes per map cell of one hundredth of a degree."""
+    return episodes.crash_hotspots(crash_onsets(spark, tables))
+
+
+def malfunction_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Consecutive malfunctioning minutes of a drone merged into episodes."""
+    return episodes.malfunction_episodes(malfunctioning_devices(spark, tables))
+
+
+def flight_sessions(spark: SparkSession, tables: str) -> DataFrame:
+    """Each drone's flights, split at gaps of more than thirty seconds."""
+    return episodes.flight_sessions(decode_telemetry(spark, tables))

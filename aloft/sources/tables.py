@@ -22,7 +22,7 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     A production deployment reads the topic itself with
     ``aloft.sources.topic.read_topic_stream``; both give the same columns.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(root)
