@@ -248,10 +248,15 @@ class Detector:
         return self._once("resampled", build)
 
     def rmse(self) -> DataFrame:
-        """keys, s, rmse for every scored series."""
+        """keys, s, rmse for every scored series.
+
+        Squared errors are summed as exact decimals, so the result does not depend
+        on how rows were split over tasks: the same window always gets the same
+        bits, and a threshold equal to its own rmse never flags it.
+        """
         d = F.col("observed") - F.col("expected")
         return (self.resampled().groupBy(*self.keys)
-                .agg(F.max("s").alias("s"), F.sum(d * d).alias("_sse"))
+                .agg(F.max("s").alias("s"), F.sum((d * d).cast("decimal(38,18)")).cast("double").alias("_sse"))
                 .select(*self.keys, F.col("s").cast("int").alias("s"),
                         F.sqrt(F.col("_sse") / F.col("s")).alias("rmse")))
 
