@@ -11,16 +11,37 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-
-def _read(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+# Statements over the accepted readings of the telemetry topic.
+ON_READINGS = ["device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
+               "approx_active_devices", "flight_sessions", "low_reading_blocks"]
+# Statements over the drone-minute status.
+ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep"]
+# Statements over the stored tables alone.
+ON_TABLES = ["message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
+             "read_crash_alerts"]
 
 
-def with_readings(body_name: str) -> str:
-    """A statement whose CTEs follow the accepted-readings CTEs."""
-    return "WITH " + _read("accepted_readings").strip() + ",\n" + _read(body_name).strip() + "\n"
+def _read(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text().strip()
 
 
 def device_status() -> str:
     """Status per drone-minute: position, size, lowest reading, template error and flags."""
-    return with_readings("device_status")
+    return "WITH " + _read("accepted_readings") + ",\n" + _read("device_status") + "\n"
+
+
+def statement(name: str) -> str:
+    """The DuckDB statement of job ``name``."""
+    if name == "device_status":
+        return device_status()
+    if name in ON_READINGS:
+        return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name in ON_STATUS:
+        return "WITH status AS (\n" + device_status() + ")\n" + _read(name) + "\n"
+    if name in ON_TABLES:
+        return _read(name) + "\n"
+    raise KeyError(name)
+
+
+def names() -> list[str]:
+    return ["device_status", *ON_READINGS, *ON_STATUS, *ON_TABLES]

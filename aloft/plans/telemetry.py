@@ -250,3 +250,21 @@ def malfunction_episodes(spark: SparkSession, tables: str) -> DataFrame:
 def flight_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each drone's flights, split at gaps of more than thirty seconds."""
     return episodes.flight_sessions(decode_telemetry(spark, tables))
+
+
+SWEEP_THRESHOLDS = (5.0, 7.0, 9.0, 11.0, 13.0, 15.0, 20.0)
+
+
+def threshold_sweep(spark: SparkSession, tables: str, thresholds=SWEEP_THRESHOLDS) -> DataFrame:
+    """Scored drone-minutes and how many each error threshold would flag (strictly below it).
+
+    One aggregate pass counts every threshold at once; a threshold that flags
+    nothing still gets its row.
+    """
+    scored = detector(spark, tables).rmse()
+    counts = scored.agg(F.count(F.lit(1)).alias("n_scored"),
+                        *[F.count_if(F.col("rmse") < F.lit(t)).alias(f"_f{i}") for i, t in enumerate(thresholds)])
+    rows = F.array(*[F.struct(F.lit(float(t)).alias("max_rmse"), F.col(f"_f{i}").alias("n_flagged"))
+                     for i, t in enumerate(thresholds)])
+    return (counts.select("n_scored", F.inline(rows))
+            .select("max_rmse", "n_scored", "n_flagged"))
