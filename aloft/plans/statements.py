@@ -30,10 +30,22 @@ def device_status() -> str:
     return "WITH " + _read("accepted_readings") + ",\n" + _read("device_status") + "\n"
 
 
+def _status_over(source_ctes: str, source: str) -> str:
+    """The status statement applied to the readings named ``source``, defined by ``source_ctes``."""
+    body = _read("device_status").replace("FROM readings", f"FROM {source}")
+    return "WITH " + source_ctes + ",\n" + body + "\n"
+
+
 def statement(name: str) -> str:
     """The DuckDB statement of job ``name``."""
     if name == "device_status":
         return device_status()
+    if name == "backfill_status":
+        return _status_over(_read("recorder_readings"), "readings")
+    if name == "on_time_status":
+        return _status_over(_read("accepted_readings") + ",\n" + _read("on_time_readings"), "on_time")
+    if name == "sliding_malfunctions":
+        return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
     if name in ON_STATUS:
@@ -44,4 +56,5 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    return ["device_status", *ON_READINGS, *ON_STATUS, *ON_TABLES]
+    return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions",
+            *ON_READINGS, *ON_STATUS, *ON_TABLES]
