@@ -99,7 +99,7 @@ def malfunction_context(spark: SparkSession, tables: str, target: str | None = N
     det = telemetry.detector(spark, tables)
     flagged = det.status().filter("malfunctioning").select("window_start", "device_id", "rmse")
     rows = det.context().join(flagged, ["window_start", "device_id"])
-    by_date(rows).write.mode("overwrite").partitionBy("date", "window_start").parquet(target)
+    by_date(rows).hint("rebalance", "date", "window_start").write.mode("overwrite").partitionBy("date", "window_start").parquet(target)
     cols = ["window_start", "device_id", "i", "offset_s", "epoch_s", "barometric_reading", "gyrometer_x",
             "gyrometer_y", "wind_speed", "rmse"]
     return _read_back(spark, target, cols)

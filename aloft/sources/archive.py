@@ -34,5 +34,5 @@ def write_archive(status: DataFrame, readings: DataFrame, path: str, keys=("wind
     arrays = [F.transform("readings", _field(src)).alias(c)
               for c, src in zip(ARCHIVE_ARRAYS, ["epoch_s", *ARCHIVE_ARRAYS[1:]])]
     rows = traces.join(flagged, keys).select(*keys, "latitude", "longitude", *arrays, "malfunctioning", "crashed")
-    (by_date(rows, time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_date(rows, time_key).hint("rebalance", "date", time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", time_key).parquet(path))

@@ -27,7 +27,13 @@ STATUS_COLUMNS = ["latitude", "longitude", "n_readings", "min_reading", "rmse",
 
 
 def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of ``path`` that ``df`` holds.
+
+    The rebalance hint lets adaptive execution group rows by partition value
+    into right-sized tasks (small ones merged, large ones split), so a batch
+    writes a few files per partition instead of one per task and value.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*by).parquet(path))
 
 
@@ -109,10 +115,19 @@ def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: Dete
                .agg(F.collect_list(F.struct(*FIELDS)).alias("readings")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The closed windows are read by several detector branches: keep them once
+        # rather than running the stateful aggregate again for each branch.
         rows = batch.select(F.unix_seconds(F.col("window.start")).alias("window_start"), "device_id",
-                            F.inline("readings"))
-        status = Detector(rows, ["window_start", "device_id"], params, keep=None).status()
-        _overwrite_partitions(status.select("window_start", "device_id", *STATUS_COLUMNS), out, ["window_start"])
+                            F.inline("readings")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if rows.isEmpty():
+                return
+            det = Detector(rows, ["window_start", "device_id"], params)
+            status = det.status().select("window_start", "device_id", *STATUS_COLUMNS)
+            _overwrite_partitions(status, out, ["window_start"])
+            det.release()
+        finally:
+            rows.unpersist()
 
     return (grouped.writeStream.outputMode("append").foreachBatch(process)
             .option("checkpointLocation", checkpoint)
@@ -232,4 +247,5 @@ def append_new_readings(spark: SparkSession, fresh: DataFrame, table: str,
             cond = [fresh["device_id"] == existing["device_id"], fresh["epoch_s"] == existing["epoch_s"]]
         fresh = fresh.join(existing, cond, "left_anti").checkpoint(eager=True)
     if not fresh.isEmpty():
-        fresh.write.mode("append").partitionBy("event_date", "event_hour").parquet(table)
+        (fresh.hint("rebalance", "event_date", "event_hour").write.mode("append")
+         .partitionBy("event_date", "event_hour").parquet(table))
