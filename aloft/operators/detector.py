@@ -73,6 +73,9 @@ class Detector:
             F.max("barometric_reading").alias("_bmax"),
             F.sum("barometric_reading").alias("_bsum"),
             F.sum(_b() * _b()).alias("_bsq"),
+            F.count_if(_b() < 390).alias("_n390"),
+            F.count_if(_b() < 380).alias("_n380"),
+            F.count_if(_b() < 0).alias("_n0"),
             F.min("latitude").alias("_lat"),
             F.min("longitude").alias("_lon"),
             F.min("epoch_s").alias("_tmin"),
@@ -124,6 +127,9 @@ class Detector:
             F.max("_bmax").alias("max_reading"),
             F.sum("_bsum").alias("sum_reading"),
             F.sum("_bsq").alias("sumsq_reading"),
+            F.sum("_n390").cast("int").alias("n_below_390"),
+            F.sum("_n380").cast("int").alias("n_below_380"),
+            F.sum("_n0").cast("int").alias("n_below_0"),
             F.min("_lat").alias("latitude"),
             F.min("_lon").alias("longitude"),
             F.min("_tmin").alias("first_s"),

@@ -155,3 +155,20 @@ def test_fit_dip_parameters_recovers_a_dip(spark):
     fit = fit_dip_parameters(df).collect()[0]
     assert fit.depth == pytest.approx(20, rel=0.02) and fit.width_s == pytest.approx(1.5, rel=0.05)
     assert fit.centre_s == pytest.approx(30.0, abs=0.05) and fit.baseline == pytest.approx(400, abs=0.1)
+
+
+def test_classifier_beats_baseline_on_held_out_drones(spark, data_dir):
+    import os
+    from aloft.operators import learn
+    root = os.path.join(data_dir, "sf0.1")
+    _, labelled = reports.labelled_features(spark, root)
+    train, held = learn.held_out_split(labelled.cache())
+    model = learn.fit_classifier(train)
+    pred = learn.score_windows(model, held, ["window_start", "device_id"]).join(
+        held.select("window_start", "device_id", "label"), ["window_start", "device_id"]).collect()
+    assert len(pred) >= 50
+    acc = sum(int(r.predicted) == r.label for r in pred) / len(pred)
+    majority = 1 if train.agg(F.avg("label")).first()[0] >= 0.5 else 0
+    base = sum(r.label == majority for r in pred) / len(pred)
+    assert acc >= 0.65 and acc >= base
+    assert all(0.0 <= r.probability <= 1.0 for r in pred)
