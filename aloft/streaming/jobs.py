@@ -105,9 +105,10 @@ def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: Dete
     """Drone status per one-minute event window, emitted once the watermark closes the window.
 
     A stateful windowed aggregate keeps the readings of open windows (bounded by
-    drones x rate x (window + lateness)); each closed window is scored by the
-    batch detector and appended to ``out`` partitioned by window. Readings later
-    than the allowed lateness are dropped by the watermark.
+    drones x rate x (window + lateness)); each closed window is emitted once,
+    scored by the batch detector and written to ``out`` in a partition named by
+    the micro-batch, which a replay of that batch overwrites. Readings later than
+    the allowed lateness are dropped by the watermark.
     """
     readings = decode.decode_telemetry(messages)
     grouped = (readings.withWatermark("event_time", lateness)
@@ -123,8 +124,9 @@ def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: Dete
             if rows.isEmpty():
                 return
             det = Detector(rows, ["window_start", "device_id"], params)
-            status = det.status().select("window_start", "device_id", *STATUS_COLUMNS)
-            _overwrite_partitions(status, out, ["window_start"])
+            status = (det.status().select("window_start", "device_id", *STATUS_COLUMNS)
+                      .withColumn("batch_id", F.lit(batch_id)))
+            _overwrite_partitions(status, out, ["batch_id"])
             det.release()
         finally:
             rows.unpersist()
