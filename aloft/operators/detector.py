@@ -63,7 +63,7 @@ class Detector:
     """
 
     def __init__(self, readings: DataFrame, keys: Sequence[str], params: DetectorParams = DEFAULT,
-                 keep: StorageLevel | None = StorageLevel.MEMORY_AND_DISK):
+                 keep: StorageLevel | None = StorageLevel.MEMORY_AND_DISK, keep_tables: bool = False):
         self.keys = list(keys)
         self.p = params
         cols = [F.col(c) if c in readings.columns else F.lit(None).cast("double").alias(c) for c in FIELDS]
@@ -83,6 +83,7 @@ class Detector:
         ]
         bucket = F.floor(_t() / F.lit(float(params.split_s)))
         self.keep = keep
+        self.keep_tables = keep_tables
         self.rows, buckets = positioned(base, self.keys, series_order(), bucket, "pos", bucket_aggs, keep)
         self._ranked = self.rows
         self.buckets = buckets.persist(keep) if keep is not None else buckets
@@ -92,7 +93,7 @@ class Detector:
         """Build a per-series table once; it is small, so it is kept when the rows are kept."""
         if name not in self._cache:
             df = build()
-            if self.keep is not None:
+            if self.keep is not None and self.keep_tables:
                 df = df.persist(self.keep)
             self._cache[name] = df
         return self._cache[name]

@@ -34,7 +34,7 @@ class DetectorParams:
     mean: float = 0.0
     variance: float = 1.0
     max_rmse: float = 11.0
-    split_s: float = 10.0
+    split_s: float = 1.0
 
 
 DEFAULT = DetectorParams()

@@ -46,7 +46,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 # ---- the fleet monitor ------------------------------------------------------------
 
 def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: DetectorParams = DEFAULT,
-                  trigger: dict | None = None) -> StreamingQuery:
+                  trigger: dict | None = None, clock: str = "arrival") -> StreamingQuery:
     """The whole monitoring job on a telemetry stream, batched by arrival minute.
 
     Each micro-batch: rejects go to ``out/quarantine``; accepted readings land in
@@ -58,7 +58,8 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     batches write nothing. A late reading joins the minute it arrives in.
 
     ``trigger`` defaults to ``{"processingTime": "60 seconds"}``; tests pass
-    ``{"availableNow": True}``.
+    ``{"availableNow": True}``. With ``clock="event"`` a reading joins the minute
+    of its device time instead, and a late reading revises that minute's outputs.
     """
     keys = ["batch_start", "device_id"]
 
@@ -70,8 +71,9 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
                 return
             _overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
                                   f"{out}/quarantine", ["batch_id"])
+            clock_col = F.col("arrival_time") if clock == "arrival" else F.col("event_time")
             landed = (decode.accepted(parsed)
-                      .withColumn("batch_start", ts_window_start(F.col("arrival_time"), params.window_s))
+                      .withColumn("batch_start", ts_window_start(clock_col, params.window_s))
                       .withColumn("batch_id", F.lit(batch_id)))
             _overwrite_partitions(landed, f"{out}/readings", ["batch_start", "batch_id"])
             touched = landed.select("batch_start").distinct()
@@ -98,6 +100,29 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     return writer.trigger(**(trigger or {"processingTime": "60 seconds"})).start()
 
 
+# ---- message counts ---------------------------------------------------------------------
+
+def message_counts(messages: DataFrame, width_s: int = 10, lateness: str = "1 minute",
+                   checkpoint: str | None = None, sink: str = "console",
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Print the number of messages per ``width_s``-second arrival window, each micro-batch.
+
+    Every message counts, malformed and repeated ones included. Counts are kept
+    per window in the state store and shown in update mode as they grow; the
+    watermark on arrival time lets old windows be dropped from state.
+    """
+    counts = (messages.withWatermark("timestamp", lateness)
+              .groupBy(F.window("timestamp", f"{width_s} seconds"))
+              .agg(F.count(F.lit(1)).alias("n"))
+              .select(F.unix_seconds(F.col("window.start")).alias("window_start"), "n"))
+    writer = counts.writeStream.outputMode("update").format(sink)
+    if sink == "memory":
+        writer = writer.queryName("message_counts")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": f"{width_s} seconds"})).start()
+
+
 # ---- event-time windows ---------------------------------------------------------------
 
 def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: DetectorParams = DEFAULT,

@@ -57,3 +57,21 @@ def test_merge_backfill_is_idempotent(spark, sf01, tmp_path):
     before = once.count()
     jobs.append_new_readings(spark, fresh, f"{tmp_path}/readings", match="time")
     assert spark.read.parquet(f"{tmp_path}/readings").count() == before
+
+
+def test_windowed_status_equals_batch_for_emitted_windows(spark, sf01, tmp_path):
+    got = streams.windowed_status(spark, sf01, str(tmp_path)).collect()
+    batch = {(r.window_start, r.device_id): tuple(r) for r in telemetry.device_status(spark, sf01).collect()}
+    assert len(got) > 0.9 * len(batch)
+    for r in got:
+        assert tuple(r) == batch[(r.window_start, r.device_id)]
+
+
+def test_message_counts_stream_equals_batch(spark, sf01, tmp_path):
+    from aloft.sources.tables import stream_table
+    from aloft.streaming import jobs
+    q = jobs.message_counts(stream_table(spark, sf01, "telemetry_log"), sink="memory",
+                            checkpoint=str(tmp_path / "ck"), trigger={"availableNow": True})
+    q.awaitTermination()
+    got = sorted(map(tuple, spark.sql("SELECT window_start, n FROM message_counts").collect()))
+    assert got == sorted(map(tuple, telemetry.message_counts(spark, sf01).collect()))
