@@ -14,6 +14,9 @@ _HERE = Path(__file__).parent
 # Statements over the accepted readings of the telemetry topic.
 ON_READINGS = ["device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
                "approx_active_devices", "flight_sessions", "low_reading_blocks"]
+# Statements over the detector's steps.
+ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template", "clip_template",
+            "resample_template", "template_rmse"]
 # Statements over the drone-minute status.
 ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep"]
 # Statements over the stored tables alone.
@@ -25,15 +28,20 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text().strip()
 
 
+def _steps_over(source_ctes: str, final: str, source: str = "readings") -> str:
+    """The detector steps over the readings named ``source``, then the statement ``final``."""
+    steps = _read("detector_steps").replace("FROM readings", f"FROM {source}")
+    return "WITH " + source_ctes + ",\n" + steps + "\n" + _read(final) + "\n"
+
+
 def device_status() -> str:
     """Status per drone-minute: position, size, lowest reading, template error and flags."""
-    return "WITH " + _read("accepted_readings") + ",\n" + _read("device_status") + "\n"
+    return _steps_over(_read("accepted_readings"), "device_status")
 
 
 def _status_over(source_ctes: str, source: str) -> str:
     """The status statement applied to the readings named ``source``, defined by ``source_ctes``."""
-    body = _read("device_status").replace("FROM readings", f"FROM {source}")
-    return "WITH " + source_ctes + ",\n" + body + "\n"
+    return _steps_over(source_ctes, "device_status", source)
 
 
 def statement(name: str) -> str:
@@ -48,6 +56,8 @@ def statement(name: str) -> str:
         return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name in ON_STEPS:
+        return _steps_over(_read("accepted_readings"), name)
     if name in ON_STATUS:
         return "WITH status AS (\n" + device_status() + ")\n" + _read(name) + "\n"
     if name in ON_TABLES:
@@ -57,4 +67,4 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions",
-            *ON_READINGS, *ON_STATUS, *ON_TABLES]
+            *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]
