@@ -12,15 +12,17 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Statements over the accepted readings of the telemetry topic.
-ON_READINGS = ["device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
+ON_READINGS = ["decode_telemetry", "dedup_telemetry", "late_readings", "device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
                "approx_active_devices", "flight_sessions", "low_reading_blocks"]
 # Statements over the detector's steps.
 ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template", "clip_template",
             "resample_template", "template_rmse"]
 # Statements over the drone-minute status.
-ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep"]
+ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep",
+             "malfunctioning_devices", "crashed_devices", "crash_alerts", "detect_malfunctions", "crash_hotspots",
+             "detector_report_agreement"]
 # Statements over the stored tables alone.
-ON_TABLES = ["message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
+ON_TABLES = ["incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
              "read_crash_alerts"]
 
 
