@@ -39,7 +39,7 @@ def parse_telemetry(messages: DataFrame) -> DataFrame:
     """Parse every message once and attach its typed fields and its reject reason (null when accepted)."""
     j = F.from_json(F.col("value"), schemas.TELEMETRY_JSON,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT,
-                     "allowNonNumericNumbers": "true"})
+                     "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
     parsed = messages.select("partition", "offset", F.col("timestamp").alias("arrival_time"), "value",
                              j.alias("j"))
     dev = integer_id(F.col("j.device_id"))

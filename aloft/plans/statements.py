@@ -58,6 +58,10 @@ def statement(name: str) -> str:
         return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name == "telemetry_rejects":
+        return _read("telemetry_rejects") + "\n"
+    if name == "reject_summary":
+        return "WITH rejects AS (\n" + _read("telemetry_rejects") + "\n)\n" + _read("reject_summary") + "\n"
     if name in ON_STEPS:
         return _steps_over(_read("accepted_readings"), name)
     if name in ON_STATUS:
@@ -68,5 +72,6 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions",
+    return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
+            "reject_summary",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]

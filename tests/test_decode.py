@@ -32,6 +32,7 @@ CASES = [
     (None, "malformed"),
     ("[1, 2]", "malformed"),
     ("5", "malformed"),
+    ("{'device_id': 7, 'TimeStamp': 1780300800.25, 'barometric_reading': 399.5}", "malformed"),
 ]
 
 
