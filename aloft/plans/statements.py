@@ -12,7 +12,8 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Statements over the accepted readings of the telemetry topic.
-ON_READINGS = ["decode_telemetry", "dedup_telemetry", "late_readings", "device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
+ON_READINGS = ["decode_telemetry", "dedup_telemetry", "late_readings", "device_sampling_rate", "approx_top_talkers",
+               "device_last_seen", "device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
                "approx_active_devices", "flight_sessions", "low_reading_blocks"]
 # Statements over the detector's steps.
 ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template", "clip_template",
@@ -20,9 +21,9 @@ ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template
 # Statements over the drone-minute status.
 ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep",
              "malfunctioning_devices", "crashed_devices", "crash_alerts", "detect_malfunctions", "crash_hotspots",
-             "detector_report_agreement"]
+             "detector_report_agreement", "latest_status", "status_changes"]
 # Statements over the stored tables alone.
-ON_TABLES = ["incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
+ON_TABLES = ["read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
              "read_crash_alerts"]
 
 
@@ -30,6 +31,18 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text().strip()
 
 
+def _after(ctes: str, body: str) -> str:
+    """``WITH ctes`` followed by ``body``, merging the body's own WITH list into one."""
+    lines = body.split("\n")
+    head = [ln for ln in lines if ln.startswith("--")]
+    rest = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    if rest.upper().startswith("WITH "):
+        rest = ",\n" + rest[5:]
+    else:
+        rest = "\n" + rest
+    return "\n".join(head) + "\nWITH " + ctes + rest + "\n"
+
+
 def _steps_over(source_ctes: str, final: str, source: str = "readings") -> str:
     """The detector steps over the readings named ``source``, then the statement ``final``."""
     steps = _read("detector_steps").replace("FROM readings", f"FROM {source}")
@@ -58,6 +71,21 @@ def statement(name: str) -> str:
         return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name == "late_window_revisions":
+        status = _status_over(_read("accepted_readings"), "readings")
+        on_time = _status_over(_read("accepted_readings") + ",\n" + _read("on_time_readings"), "on_time")
+        return ("WITH status AS (\n" + status + "), on_time_status AS (\n" + on_time + ")\n"
+                + _read("late_window_revisions") + "\n")
+    if name == "monitor_fleet":
+        body = _status_over(_read("accepted_readings") + ",\n" + _read("monitor_fleet_readings"), "by_arrival")
+        return ("SELECT window_start AS batch_start, * EXCLUDE (window_start) FROM (\n" + body + ")\n")
+    if name == "next_alerts":
+        return _after("alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read("next_alerts"))
+    if name == "land_readings":
+        return ("SELECT * EXCLUDE (n_copies), CAST(event_time AS DATE) AS event_date, "
+                "CAST(hour(event_time) AS INTEGER) AS event_hour FROM (\n" + statement("dedup_telemetry") + ")\n")
+    if name == "resume_alerts":
+        return statement("read_crash_alerts")
     if name == "telemetry_rejects":
         return _read("telemetry_rejects") + "\n"
     if name == "reject_summary":
@@ -65,7 +93,7 @@ def statement(name: str) -> str:
     if name in ON_STEPS:
         return _steps_over(_read("accepted_readings"), name)
     if name in ON_STATUS:
-        return "WITH status AS (\n" + device_status() + ")\n" + _read(name) + "\n"
+        return _after("status AS (\n" + device_status() + ")", _read(name))
     if name in ON_TABLES:
         return _read(name) + "\n"
     raise KeyError(name)
@@ -73,5 +101,6 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
-            "reject_summary",
+            "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "land_readings",
+            "resume_alerts",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]
