@@ -21,9 +21,9 @@ ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template
 # Statements over the drone-minute status.
 ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep",
              "malfunctioning_devices", "crashed_devices", "crash_alerts", "detect_malfunctions", "crash_hotspots",
-             "detector_report_agreement", "latest_status", "status_changes"]
+             "detector_report_agreement", "latest_status", "status_changes", "merge_device_status"]
 # Statements over the stored tables alone.
-ON_TABLES = ["read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
+ON_TABLES = ["archive_readings", "read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
              "read_crash_alerts"]
 
 
@@ -71,6 +71,12 @@ def statement(name: str) -> str:
         return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name == "malfunction_context":
+        return _steps_over(_read("accepted_readings"), "malfunction_context")
+    if name == "merge_backfill_readings":
+        recorder = "WITH " + _read("recorder_readings") + "\nSELECT * FROM readings"
+        return ("WITH landed AS (\n" + statement("land_readings") + "), recorder AS (\n" + recorder + "\n)\n"
+                + _read("merge_backfill_readings") + "\n")
     if name == "late_window_revisions":
         status = _status_over(_read("accepted_readings"), "readings")
         on_time = _status_over(_read("accepted_readings") + ",\n" + _read("on_time_readings"), "on_time")
@@ -102,5 +108,5 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
             "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "land_readings",
-            "resume_alerts",
+            "resume_alerts", "malfunction_context", "merge_backfill_readings",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]

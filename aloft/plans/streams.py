@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aloft.functions.columns import epoch_to_timestamp
 from aloft.operators import backfill as backfill_ops
 from aloft.plans.backfill import attach_locations
 from aloft.session import run_dir
@@ -82,14 +83,18 @@ def land_readings(spark: SparkSession, tables: str, out: str | None = None) -> D
 
 
 def merge_backfill_readings(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
-    """Add flight-recorder readings that the landed table lacks (matched on drone and device time)."""
+    """Add flight-recorder readings that the landed table lacks (matched on drone and device time).
+
+    Each distinct recorder row without a landed reading at the same drone and
+    device time is added once; running the merge again adds nothing.
+    """
     out = out or run_dir(spark, "merge_backfill_readings")
     _land(spark, tables, out)
     recorder = backfill_ops.recorder_readings(attach_locations(spark, tables))
-    fresh = (recorder.withColumn("event_time", F.timestamp_seconds("epoch_s"))
+    fresh = (recorder.withColumn("event_time", epoch_to_timestamp(F.col("epoch_s")))
              .withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long"))
              .withColumn("arrival_time", F.lit(None).cast("timestamp")))
-    fresh = jobs.with_landing_columns(fresh.dropDuplicates(["device_id", "epoch_s"]), "recorder")
+    fresh = jobs.with_landing_columns(fresh, "recorder")
     jobs.append_new_readings(spark, fresh, f"{out}/readings", match="time")
     return spark.read.parquet(f"{out}/readings").select(
         "device_id", "epoch_s", "event_time", "latitude", "longitude", "barometric_reading", "gyrometer_x",

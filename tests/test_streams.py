@@ -52,8 +52,8 @@ def test_merge_backfill_is_idempotent(spark, sf01, tmp_path):
     rec = recorder_readings(attach_locations(spark, sf01))
     fresh = jobs.with_landing_columns(
         rec.withColumn("event_time", F.timestamp_seconds("epoch_s")).withColumn("partition", F.lit(None).cast("int"))
-        .withColumn("offset", F.lit(None).cast("long")).withColumn("arrival_time", F.lit(None).cast("timestamp"))
-        .dropDuplicates(["device_id", "epoch_s"]), "recorder")
+        .withColumn("offset", F.lit(None).cast("long")).withColumn("arrival_time", F.lit(None).cast("timestamp")),
+        "recorder")
     before = once.count()
     jobs.append_new_readings(spark, fresh, f"{tmp_path}/readings", match="time")
     assert spark.read.parquet(f"{tmp_path}/readings").count() == before
