@@ -71,6 +71,10 @@ def statement(name: str) -> str:
         return _status_over(_read("accepted_readings") + ",\n" + _read("sliding_readings"), "sliding")
     if name in ON_READINGS:
         return "WITH " + _read("accepted_readings") + "\n" + _read(name) + "\n"
+    if name == "rescore_archive":
+        rows = _read("archive_rows")
+        status = _steps_over(rows + ",\n" + _read("archive_series_readings"), "device_status")
+        return "WITH " + rows + ",\nstatus AS (\n" + status + ")\n" + _read("rescore_archive") + "\n"
     if name == "malfunction_context":
         return _steps_over(_read("accepted_readings"), "malfunction_context")
     if name == "merge_backfill_readings":
@@ -108,5 +112,5 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
             "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "land_readings",
-            "resume_alerts", "malfunction_context", "merge_backfill_readings",
+            "resume_alerts", "malfunction_context", "merge_backfill_readings", "rescore_archive",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]

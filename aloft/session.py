@@ -30,6 +30,26 @@ def build_session(master: str = "local[*]", app_name: str = "aloft",
     return spark
 
 
+RUNTIME_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def cluster_session(app_name: str = "aloft") -> SparkSession:
+    """The session of a submitted application: master and resources come from spark-submit.
+
+    Only the SQL settings the jobs rely on are set, at run time.
+    """
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    for key, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(key, value)
+    return spark
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
