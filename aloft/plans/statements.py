@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Statements over the accepted readings of the telemetry topic.
-ON_READINGS = ["decode_telemetry", "dedup_telemetry", "late_readings", "device_sampling_rate", "approx_top_talkers",
+ON_READINGS = ["device_series", "decode_telemetry", "dedup_telemetry", "late_readings", "device_sampling_rate", "approx_top_talkers",
                "device_last_seen", "device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
                "approx_active_devices", "flight_sessions", "low_reading_blocks"]
 # Statements over the detector's steps.
