@@ -16,7 +16,7 @@ from aloft.plans import telemetry
 from aloft.session import run_dir
 from aloft.sources import status_table
 from aloft.sources.archive import ARCHIVE_ARRAYS, by_date, write_archive
-from aloft.sources.tables import read_table, table_path
+from aloft.sources.tables import table_path
 
 
 def read_status_snapshot(spark: SparkSession, tables: str) -> DataFrame:
@@ -103,7 +103,3 @@ def malfunction_context(spark: SparkSession, tables: str, target: str | None = N
     cols = ["window_start", "device_id", "i", "offset_s", "epoch_s", "barometric_reading", "gyrometer_x",
             "gyrometer_y", "wind_speed", "rmse"]
     return _read_back(spark, target, cols)
-
-
-def read_archive(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "trace_archive")
