@@ -80,3 +80,20 @@ def status_changes(old: DataFrame, new: DataFrame) -> DataFrame:
               .when(~same, F.lit("changed")))
     return (joined.withColumn("change", change).filter(F.col("change").isNotNull())
             .select("device_id", "change", "malfunctioning", "crashed"))
+
+
+def status_history(status: DataFrame, time_key: str = "window_start") -> DataFrame:
+    """Drone-minutes whose flags differ from the drone's previous reported minute.
+
+    A drone's first minute counts as a change when either flag is set. The
+    window runs per drone over minute rows (bounded by the time span).
+    """
+    w = Window.partitionBy("device_id").orderBy(time_key)
+    pm, pc = F.lag("malfunctioning").over(w), F.lag("crashed").over(w)
+    withprev = status.select(time_key, "device_id", "malfunctioning", "crashed",
+                             pm.alias("prev_malfunctioning"), pc.alias("prev_crashed"))
+    first = F.col("prev_malfunctioning").isNull()
+    changed = ((first & (F.col("malfunctioning") | F.col("crashed")))
+               | (~first & ((F.col("malfunctioning") != F.col("prev_malfunctioning"))
+                            | (F.col("crashed") != F.col("prev_crashed")))))
+    return withprev.filter(changed)

@@ -36,3 +36,18 @@ def window_labels(reports: DataFrame) -> DataFrame:
         F.count_if(F.col("label") == 1).alias("_yes"), F.count_if(F.col("label") != 1).alias("_no"))
     return (per.filter(F.col("_yes") != F.col("_no"))
             .select("window_start", "device_id", (F.col("_yes") > F.col("_no")).cast("int").alias("label")))
+
+
+def detector_precision_by_category(reports: DataFrame, status: DataFrame) -> DataFrame:
+    """Per normalised category: labelled reports, those the detector flagged, and confirmed ones among them."""
+    labelled = (reports.filter(F.col("label").isNotNull())
+                .select("device_id", F.unix_seconds("window_start").alias("window_start"), "label",
+                        normalise_category(F.col("category")).alias("category")))
+    flags = status.select("window_start", "device_id", (F.col("malfunctioning") | F.col("crashed")).alias("_flag"))
+    joined = labelled.join(flags, ["window_start", "device_id"], "left").withColumn(
+        "_flag", F.coalesce("_flag", F.lit(False)))
+    return (joined.groupBy("category")
+            .agg(F.count(F.lit(1)).alias("n_reports"), F.count_if("_flag").alias("n_flagged"),
+                 F.count_if(F.col("_flag") & (F.col("label") == 1)).alias("n_flagged_confirmed"))
+            .withColumn("precision", F.when(F.col("n_flagged") > 0,
+                                            F.col("n_flagged_confirmed") / F.col("n_flagged"))))

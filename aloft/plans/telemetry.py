@@ -268,3 +268,8 @@ def threshold_sweep(spark: SparkSession, tables: str, thresholds=SWEEP_THRESHOLD
                      for i, t in enumerate(thresholds)])
     return (counts.select("n_scored", F.inline(rows))
             .select("max_rmse", "n_scored", "n_flagged"))
+
+
+def status_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Audit trail: each drone-minute where a drone's crashed or malfunctioning flag changed."""
+    return episodes.status_history(device_status(spark, tables))
