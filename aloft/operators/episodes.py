@@ -97,3 +97,19 @@ def status_history(status: DataFrame, time_key: str = "window_start") -> DataFra
                | (~first & ((F.col("malfunctioning") != F.col("prev_malfunctioning"))
                             | (F.col("crashed") != F.col("prev_crashed")))))
     return withprev.filter(changed)
+
+
+def crash_recovery_times(status: DataFrame, time_key: str = "window_start") -> DataFrame:
+    """For each crash onset, the next minute the drone reported without a crash, and the seconds until it.
+
+    ``recovered_window`` and ``recovery_s`` are null when the drone never
+    reported an uncrashed minute afterwards. Runs per drone over minute rows.
+    """
+    w = Window.partitionBy("device_id").orderBy(time_key)
+    prev = F.lag("crashed").over(w)
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    nxt = F.min(F.when(~F.col("crashed"), F.col(time_key))).over(later)
+    marked = status.select(time_key, "device_id", "crashed", prev.alias("_prev"), nxt.alias("recovered_window"))
+    onsets = marked.filter(F.col("crashed") & (F.col("_prev").isNull() | ~F.col("_prev")))
+    return onsets.select(F.col(time_key).alias("onset_window"), "device_id", "recovered_window",
+                         (F.col("recovered_window") - F.col(time_key)).alias("recovery_s"))

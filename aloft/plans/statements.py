@@ -22,7 +22,7 @@ ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template
 ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep",
              "malfunctioning_devices", "crashed_devices", "crash_alerts", "detect_malfunctions", "crash_hotspots",
              "detector_report_agreement", "latest_status", "status_changes", "merge_device_status",
-             "status_history", "detector_precision_by_category"]
+             "status_history", "detector_precision_by_category", "crash_recovery_times"]
 # Statements over the stored tables alone.
 ON_TABLES = ["archive_readings", "read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
              "read_crash_alerts"]

@@ -273,3 +273,8 @@ def threshold_sweep(spark: SparkSession, tables: str, thresholds=SWEEP_THRESHOLD
 def status_history(spark: SparkSession, tables: str) -> DataFrame:
     """Audit trail: each drone-minute where a drone's crashed or malfunctioning flag changed."""
     return episodes.status_history(device_status(spark, tables))
+
+
+def crash_recovery_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Per crash episode: the next minute the drone reported without a crash, and how long that took."""
+    return episodes.crash_recovery_times(device_status(spark, tables))
