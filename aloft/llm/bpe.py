@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,8 @@ from aloft.llm.text import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Each byte is one character of the model, U+0100 to U+01FF, so no piece has a space or a control character.
 BYTE_CHARACTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-MAX_CACHED = 200_000
+MAX_CACHED = 400_000
+GROUP_BYTES = 4_000_000
 NORMAL, UNKNOWN = 1, 2
 BPE = 2
 
@@ -67,23 +68,53 @@ def _varint(value: int) -> bytes:
 
 
 class Encoder:
-    """Encodes texts with a model of :func:`piece_model`, remembering the ids of recent words."""
+    """Encodes texts with a model of :func:`piece_model`, remembering the ids of recent words.
+
+    Before a space between two other signs the split pattern always cuts, so most texts can be
+    cut at their spaces and only words not seen lately go through the pattern and the model.
+    """
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, list[int]] = {}
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        words = self.split(text.decode("utf-8", "surrogateescape"))
-        known = self.known
-        if new := [word for word in set(words) if word not in known]:
-            if len(known) + len(new) > MAX_CACHED:
-                known = self.known = {}
-                new = list(set(words))
-            as_bytes = (word.encode("utf-8", "surrogateescape").decode("latin-1") for word in new)
-            known.update(zip(new, self.pieces.encode([word.translate(BYTE_CHARACTERS) for word in as_bytes], num_threads=1)))
-        return np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32)
+        self.known: dict[str, bytes] = {}  # a word without its leading space: ids with that space, packed
+
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        lines = [text.decode("utf-8", "surrogateescape") for text in texts]
+        parts = [line.split(" ") for line in lines]
+        words = set().union(*(line[1:] for line in parts))
+        if len(self.known) > MAX_CACHED:
+            self.known = {}
+        new = words.difference(self.known)
+        # Where a space touches other white space, the cut depends on what stands around it.
+        unsure = {word for word in new if not word or word[0].isspace() or word[-1].isspace()}
+        new = list(new - unsure)
+        self.known.update(zip(new, self._encode([" " + word for word in new])))
+        whole = [line[0][-1:].isspace() or not unsure.isdisjoint(line[1:]) for line in parts]
+        openings = self._encode([line if all_of_it else part[0] for line, part, all_of_it in zip(lines, parts, whole)])
+        rest = (b"" if all_of_it else b"".join(map(self.known.__getitem__, part[1:])) for part, all_of_it in zip(parts, whole))
+        return [np.frombuffer(opening + ids, np.int32) for opening, ids in zip(openings, rest)]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        words = [self.split(text) for text in texts]
+        distinct = list(set().union(*words))
+        as_bytes = (word.encode("utf-8", "surrogateescape").decode("latin-1") for word in distinct)
+        ids = self.pieces.encode([word.translate(BYTE_CHARACTERS) for word in as_bytes], num_threads=1)
+        packed = {word: array("i", row).tobytes() for word, row in zip(distinct, ids)}
+        return [b"".join(map(packed.__getitem__, row)) for row in words]
+
+
+def _groups(texts: pd.Series) -> Iterator[list[bytes]]:
+    """Consecutive texts of about ``GROUP_BYTES`` together, at least one each."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= GROUP_BYTES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
 
 
 def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
@@ -98,7 +129,7 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(model)
         for batch in batches:
-            yield pd.Series([encoder(text) for text in batch], dtype=object)
+            yield pd.Series([ids for group in _groups(batch) for ids in encoder(group)], dtype=object)
 
     return id_and_text(docs).select("doc_id", ids("content").alias("ids"))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aloft.llm import bpe, decontaminate, language, line_dedup, simhash
+from aloft.llm import bpe, credentials, decontaminate, host_rules, language, line_dedup, quality, sentence_spans, simhash, sparse_suffixes
 from aloft.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -47,6 +47,37 @@ def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
     return decontaminate.contaminated(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
 
 
+def repeated_sentences(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that lose sentences which an earlier document holds, and what remains of them."""
+    return sentence_spans.drop_repeated_sentences(table(spark, tables, "documents"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, by a model that learnt from the labels of three quarters of them."""
+    docs = table(spark, tables, "documents")
+    rated = quality.rate(docs, quality.train(docs, learnable(table(spark, tables, "labels"))))
+    return rated.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document: counts of the plain kinds, a digest of their places, and all places."""
+    found = credentials.find_secrets(table(spark, tables, "documents"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, credentials.STRONG), F.sha2(places(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        places(F.sort_array(F.concat("base", "linked"))).alias("spans"))
+
+
+def document_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality measures of every document, and whether it and its source pass."""
+    return host_rules.apply_rules(table(spark, tables, "documents"))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document, by a model that learnt from three quarters of them."""
     docs = table(spark, tables, "documents")
@@ -61,3 +92,8 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     joined = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(joined.cast("binary"), 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document holds word for word."""
+    return sparse_suffixes.repeated_passages(table(spark, tables, "documents"))
