@@ -7,35 +7,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aloft.llm.text import id_and_text, rolling_hashes
+from aloft.llm.text import id_and_text, rolling_hashes, word_hashes
 
 MIN_WORDS = 50
-WINDOW = 25
+WINDOW = 28
 SEED_WORDS = 5
-NEIGHBOURS = 8
-
-
-class WordCodes(dict):
-    """Remembers the 64-bit hash of each word; emptied by its owner when it grows large."""
-
-    def __missing__(self, word: bytes) -> int:
-        code = self[word] = xxhash.xxh64_intdigest(word)
-        return code
-
-    def of(self, text: bytes) -> np.ndarray:
-        if len(self) > 500_000:
-            self.clear()
-        words = text.split()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+NEIGHBOURS = 16
 
 
 def anchors(codes: np.ndarray, min_words: int, window: int) -> np.ndarray:
-    """Places of the suffixes to keep: in each ``window`` places in a row, the one whose next words hash lowest.
+    """Places of the suffixes to keep: in each ``window`` places in a row, those whose next words hash lowest.
 
     The choice depends on the words alone, so copies of a passage of ``min_words`` words keep a
     suffix at the same place among its first ``window`` words.
@@ -43,8 +27,18 @@ def anchors(codes: np.ndarray, min_words: int, window: int) -> np.ndarray:
     if len(codes) < min_words:
         return np.empty(0, np.int64)
     seeds = rolling_hashes(codes, SEED_WORDS)[:len(codes) - min_words + window]
-    windows = sliding_window_view(seeds, window)
-    return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
+    lowest = _sliding(np.minimum, seeds, window)
+    # A place is lowest in some window if it equals the highest of the minima around it.
+    return np.flatnonzero(seeds == _sliding(np.maximum, np.pad(lowest, window - 1), window))
+
+
+def _sliding(pick: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum or maximum of each ``size`` values in a row."""
+    span = 1
+    while span < size:
+        step = min(span, size - span)
+        values, span = pick(values[:-step], values[step:]), span + step
+    return values
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int = WINDOW,
@@ -70,15 +64,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
     content = id_and_text(docs).where("doc_id IS NOT NULL")
 
     @F.pandas_udf("places array<int>, codes array<bigint>")
-    def suffixes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        words = WordCodes()
-        for batch in batches:
-            rows = []
-            for text in batch:
-                codes = words.of(text)
-                places = anchors(codes, min_words, window)
-                rows.append((places.astype(np.int32), rolling_hashes(codes, prefix)[places].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["places", "codes"])
+    def suffixes(content: pd.Series) -> pd.DataFrame:
+        rows = []
+        for codes in word_hashes(content):
+            places = anchors(codes, min_words, window)
+            rows.append((places.astype(np.int32), rolling_hashes(codes, prefix)[places].view(np.int64)))
+        return pd.DataFrame(rows, columns=["places", "codes"])
 
     kept = content.select("doc_id", suffixes("content").alias("kept")) \
         .select("doc_id", F.explode(F.arrays_zip("kept.places", "kept.codes")).alias("suffix")) \
@@ -103,10 +94,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
 def _with_context(prefix: int, before: int, after: int):
     """Rows of a suffix each, with hashes of the words around its place (0 beyond the text)."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCodes()
         for batch in batches:
-            for at, (text, places) in enumerate(zip(batch["content"], batch["places"])):
-                places, codes = np.sort(places.values.to_numpy()), words.of(text.as_py())
+            texts = (text.as_py() for text in batch["content"])
+            for at, (codes, places) in enumerate(zip(word_hashes(texts), batch["places"])):
+                places = np.sort(places.values.to_numpy())
                 padded = np.concatenate((np.zeros(before, np.uint32), codes.astype(np.uint32) | np.uint32(1), np.zeros(after, np.uint32)))
                 around = padded[places[:, None] + np.arange(before + after)]
                 yield pa.RecordBatch.from_arrays([
