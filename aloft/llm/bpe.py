@@ -20,8 +20,9 @@ from aloft.llm.text import id_and_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Each byte is one character of the model, U+0100 to U+01FF, so no piece has a space or a control character.
 BYTE_CHARACTERS = {byte: chr(0x100 + byte) for byte in range(256)}
-MAX_CACHED = 400_000
-GROUP_BYTES = 4_000_000
+MAX_CACHED = 200_000
+GROUP_BYTES = 2_000_000
+GROUP_ROWS = 500
 NORMAL, UNKNOWN = 1, 2
 BPE = 2
 
@@ -129,7 +130,8 @@ def encode(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(model)
         for batch in batches:
-            yield pd.Series([ids for group in _groups(batch) for ids in encoder(group)], dtype=object)
+            for group in _groups(batch):
+                yield pd.Series(encoder(group), dtype=object)
 
     return id_and_text(docs).select("doc_id", ids("content").alias("ids"))
 
@@ -140,7 +142,10 @@ def decode(encoded: DataFrame, tokens: list[bytes]) -> DataFrame:
     A null list stands for no bytes; an id outside the vocabulary is an error.
     """
     @F.pandas_udf("binary")
-    def content(ids: pd.Series) -> pd.Series:
-        return pd.Series([b"" if row is None else b"".join(map(tokens.__getitem__, row.tolist())) for row in ids], dtype=object)
+    def content(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for at in range(0, len(batch), GROUP_ROWS):
+                rows = batch.iloc[at:at + GROUP_ROWS]
+                yield pd.Series([b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows], dtype=object)
 
     return encoded.select("doc_id", "ids", content("ids").alias("content"))
