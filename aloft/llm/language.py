@@ -58,7 +58,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def fit(shares: np.ndarray, labels: list[str], epochs: int = 30, batch: int = 32, rate: float = 20.0,
+def fit(shares: np.ndarray, labels: list[str], steps: int = 2000, batch: int = 32, rate: float = 20.0,
         seed: int = 7) -> LanguageModel:
     """Train by stochastic gradient descent on rows of :func:`subwords` and their languages.
 
@@ -72,24 +72,24 @@ def fit(shares: np.ndarray, labels: list[str], epochs: int = 30, batch: int = 32
     train = np.flatnonzero(~held)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     output, bias = rng.normal(0, 0.1, (DIMENSIONS, len(languages))), np.zeros(len(languages))
-    for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for rows in np.array_split(rng.permutation(train), max(1, len(train) // batch)):
-            inputs = shares[rows]
-            hidden = inputs @ embeddings
-            error = _softmax(hidden @ output + bias)
-            error[np.arange(len(rows)), truth[rows]] -= 1
-            error /= max(len(rows), 1)
-            back = inputs.T @ (error @ output.T)
-            output -= 0.05 * step * (hidden.T @ error)
-            bias -= 0.01 * step * error.sum(axis=0)
-            embeddings -= step * back
+    for done in range(steps):
+        pace = rate * (1 - done / steps)
+        rows = rng.choice(train, min(batch, len(train)), replace=False)
+        inputs = shares[rows]
+        hidden = inputs @ embeddings
+        error = _softmax(hidden @ output + bias)
+        error[np.arange(len(rows)), truth[rows]] -= 1
+        error /= len(rows)
+        back = inputs.T @ (error @ output.T)
+        output -= 0.05 * pace * (hidden.T @ error)
+        bias -= 0.01 * pace * error.sum(axis=0)
+        embeddings -= pace * back
     model = LanguageModel(languages, embeddings @ output, bias, 1.0)
     if not held.any():
         return model
     scores = shares[held] @ model.table + bias
     loss = {t: -np.log(_softmax(scores / t)[np.arange(held.sum()), truth[held]] + 1e-12).mean()
-            for t in np.geomspace(0.1, 10, 41)}
+            for t in np.geomspace(0.5, 10, 31)}
     return LanguageModel(languages, model.table, bias, min(loss, key=loss.get))
 
 
