@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A JSON integer, or text holding only an integer with optional surrounding white space.
 INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
+STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+
 # Device times outside this range (years 1 to 9999) cannot become timestamps.
 MIN_EPOCH_S = -62135596800.0
 MAX_EPOCH_S = 253402300799.0
@@ -27,14 +29,24 @@ def finite_or_null(x: Column) -> Column:
     return F.when(is_finite(x), x)
 
 
+def one_json_object(value: Column) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    The text is read as the first element of an array, so anything behind the object breaks
+    the array or adds an element. Single quotes are not JSON; numbers may be NaN or infinite.
+    """
+    read = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON)
+    return F.coalesce(F.ltrim(value).startswith("{") & (F.size(read) == 2), F.lit(False))
+
+
 def epoch_to_timestamp(epoch_s: Column) -> Column:
-    """Unix seconds as a UTC timestamp, truncated to microseconds.
+    """Unix seconds as a UTC timestamp, truncated to microseconds; null outside years 1 to 9999.
 
     The double is taken at its shortest decimal form (what the device sent), so
     1780301976.779544 becomes .779544 and not the binary neighbour one microsecond below.
     """
-    micros = F.floor(epoch_s.cast("decimal(38,9)") * F.lit(1000000)).cast("long")
-    return F.timestamp_micros(micros)
+    inside = F.when((epoch_s >= F.lit(MIN_EPOCH_S)) & (epoch_s <= F.lit(MAX_EPOCH_S)), epoch_s)
+    return F.timestamp_micros(F.floor(inside.cast("decimal(38,9)") * F.lit(1000000)).cast("long"))
 
 
 def unix_seconds_double(ts: Column) -> Column:
@@ -43,8 +55,12 @@ def unix_seconds_double(ts: Column) -> Column:
 
 
 def window_start(epoch_s: Column, width_s: int) -> Column:
-    """Start of the tumbling window of ``width_s`` seconds, aligned to the Unix epoch, as BIGINT."""
-    return (F.floor(epoch_s / F.lit(float(width_s))) * F.lit(width_s)).cast("long")
+    """Start of the tumbling window of ``width_s`` seconds, aligned to the Unix epoch, as BIGINT.
+
+    Times beyond what a BIGINT holds fall in the first or the last window.
+    """
+    last = (2 ** 63 - 1) // width_s
+    return (F.greatest(F.lit(-last), F.least(F.lit(last), F.floor(epoch_s / F.lit(float(width_s))))) * F.lit(width_s)).cast("long")
 
 
 def ts_window_start(ts: Column, width_s: int) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aloft import schemas
-from aloft.functions.columns import (MAX_EPOCH_S, MIN_EPOCH_S, epoch_to_timestamp, finite_or_null, integer_id,
-                                     is_finite)
+from aloft.functions.columns import (STRICT_JSON, epoch_to_timestamp, finite_or_null, integer_id, is_finite,
+                                     one_json_object)
 
 READING_COLUMNS = ["partition", "offset", "arrival_time", "device_id", "epoch_s", "event_time", "latitude",
                    "longitude", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed"]
@@ -23,32 +23,30 @@ REJECT_COLUMNS = ["partition", "offset", "arrival_time", "reason", "value"]
 CONTENT_COLUMNS = ["device_id", "epoch_s", "barometric_reading", "latitude", "longitude", "gyrometer_x",
                    "gyrometer_y", "wind_speed"]
 
-_FIELDS = [f.name for f in schemas.TELEMETRY_JSON.fields if f.name != schemas.CORRUPT]
 
+def _malformed(value: Column, parsed: Column) -> Column:
+    """True unless the value is one JSON object.
 
-def _malformed(value: Column, j: Column) -> Column:
-    all_null = None
-    for name in _FIELDS:
-        cond = j[name].isNull()
-        all_null = cond if all_null is None else (all_null & cond)
-    return (value.isNull() | (F.trim(value) == "") | j.isNull()
-            | (j[schemas.CORRUPT].isNotNull() & all_null))
+    A value parsed without complaint whose first closing brace is its last sign has nothing
+    behind the object; only others are read a second time.
+    """
+    plain = parsed.isNotNull() & parsed[schemas.CORRUPT].isNull() & F.ltrim(value).startswith("{") \
+        & (F.instr(value, "}") == F.length(F.rtrim(value)))
+    return F.when(F.coalesce(plain, F.lit(False)), F.lit(False)).otherwise(~one_json_object(value))
 
 
 def parse_telemetry(messages: DataFrame) -> DataFrame:
     """Parse every message once and attach its typed fields and its reject reason (null when accepted)."""
     j = F.from_json(F.col("value"), schemas.TELEMETRY_JSON,
-                    {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT,
-                     "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+                    {**STRICT_JSON, "columnNameOfCorruptRecord": schemas.CORRUPT})
     parsed = messages.select("partition", "offset", F.col("timestamp").alias("arrival_time"), "value",
                              j.alias("j"))
     dev = integer_id(F.col("j.device_id"))
     ts = F.col("j.TimeStamp")
     baro = F.col("j.barometric_reading")
-    time_ok = is_finite(ts) & (ts >= F.lit(MIN_EPOCH_S)) & (ts <= F.lit(MAX_EPOCH_S))
     reason = (F.when(_malformed(F.col("value"), F.col("j")), F.lit("malformed"))
               .when(dev.isNull(), F.lit("bad_device_id"))
-              .when(~time_ok, F.lit("bad_time"))
+              .when(~is_finite(ts), F.lit("bad_time"))
               .when(~is_finite(baro), F.lit("bad_reading")))
     return parsed.select(
         "partition", "offset", "arrival_time", "value",

@@ -84,8 +84,7 @@ class Detector:
         bucket = F.floor(_t() / F.lit(float(params.split_s)))
         self.keep = keep
         self.keep_tables = keep_tables
-        self.rows, buckets = positioned(base, self.keys, series_order(), bucket, "pos", bucket_aggs, keep)
-        self._ranked = self.rows
+        self.rows, buckets, self._ranked = positioned(base, self.keys, series_order(), bucket, "pos", bucket_aggs, keep)
         self.buckets = buckets.persist(keep) if keep is not None else buckets
         self._cache: dict[str, DataFrame] = {}
 
@@ -259,11 +258,16 @@ class Detector:
 
         Squared errors are summed as exact decimals, so the result does not depend
         on how rows were split over tasks: the same window always gets the same
-        bits, and a threshold equal to its own rmse never flags it.
+        bits, and a threshold equal to its own rmse never flags it. Where a square is too
+        large for that, the sum is taken in doubles and rounded to the precision of a float.
         """
         d = F.col("observed") - F.col("expected")
+        square, limit = d * d, F.lit(1e14)
+        exact = F.sum(F.when(square < limit, square).cast("decimal(28,13)")).cast("double")
+        rough = F.sum(square)
+        rough = F.when(rough < F.lit(1e38), rough.cast("float").cast("double")).otherwise(rough)
         return (self.resampled().groupBy(*self.keys)
-                .agg(F.max("s").alias("s"), F.sum((d * d).cast("decimal(38,18)")).cast("double").alias("_sse"))
+                .agg(F.max("s").alias("s"), F.when(F.max(square) < limit, exact).otherwise(rough).alias("_sse"))
                 .select(*self.keys, F.col("s").cast("int").alias("s"),
                         F.sqrt(F.col("_sse") / F.col("s")).alias("rmse")))
 

@@ -107,7 +107,8 @@ def crash_recovery_times(status: DataFrame, time_key: str = "window_start") -> D
     """
     w = Window.partitionBy("device_id").orderBy(time_key)
     prev = F.lag("crashed").over(w)
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    # Later minutes come first here, so the next uncrashed one is a running minimum.
+    later = Window.partitionBy("device_id").orderBy(F.desc(time_key)).rowsBetween(Window.unboundedPreceding, -1)
     nxt = F.min(F.when(~F.col("crashed"), F.col(time_key))).over(later)
     marked = status.select(time_key, "device_id", "crashed", prev.alias("_prev"), nxt.alias("recovered_window"))
     onsets = marked.filter(F.col("crashed") & (F.col("_prev").isNull() | ~F.col("_prev")))

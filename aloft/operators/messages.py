@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aloft.functions.columns import ts_window_start, unix_seconds_double
+from aloft.functions.columns import ts_window_start, unix_seconds_double, window_start
 from aloft.operators.ordinal import positioned
 
 
@@ -20,7 +20,7 @@ def late_readings(readings: DataFrame, width_s: int = 60, lateness_s: float = 10
     ws = F.col("window_start")
     arrival = unix_seconds_double(F.col("arrival_time"))
     lag = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) / F.lit(1e6)
-    return (readings.withColumn("window_start", (F.floor(F.col("epoch_s") / width_s) * width_s).cast("long"))
+    return (readings.withColumn("window_start", window_start(F.col("epoch_s"), width_s))
             .filter(arrival >= ws + F.lit(width_s) + F.lit(lateness_s))
             .select("partition", "offset", "device_id", "window_start", "event_time", "arrival_time",
                     lag.alias("lag_s")))
@@ -28,7 +28,7 @@ def late_readings(readings: DataFrame, width_s: int = 60, lateness_s: float = 10
 
 def on_time(readings: DataFrame, width_s: int = 60, lateness_s: float = 10.0) -> DataFrame:
     """Readings that arrived before their event window's end plus ``lateness_s``."""
-    ws = (F.floor(F.col("epoch_s") / width_s) * width_s).cast("long")
+    ws = window_start(F.col("epoch_s"), width_s)
     return readings.filter(unix_seconds_double(F.col("arrival_time")) < ws + F.lit(width_s) + F.lit(lateness_s))
 
 
@@ -68,7 +68,7 @@ def low_reading_blocks(parsed: DataFrame, size: int = 100, below: float = 370.0,
     """
     msgs = parsed.select("partition", "offset", F.when(F.col("reason").isNull(), F.col("barometric_reading"))
                          .alias("_b"))
-    rows, _ = positioned(msgs, ["partition"], [F.col("offset")],
+    rows, *_ = positioned(msgs, ["partition"], [F.col("offset")],
                          F.floor(F.col("offset") / F.lit(offsets_per_bucket)), "pos")
     blocks = (rows.groupBy("partition", F.floor(F.col("pos") / F.lit(size)).cast("long").alias("block"))
               .agg(F.count(F.lit(1)).alias("_n"), F.count("_b").cast("int").alias("n_accepted"),
@@ -93,6 +93,6 @@ def approx_top_talkers(readings: DataFrame, share: float = 0.01) -> DataFrame:
 
 def active_devices(readings: DataFrame, width_s: int = 60) -> DataFrame:
     """Distinct drones per event window, counted in two aggregation steps (so no set is held per window)."""
-    ws = (F.floor(F.col("epoch_s") / width_s) * width_s).cast("long").alias("window_start")
+    ws = window_start(F.col("epoch_s"), width_s).alias("window_start")
     return (readings.select(ws, "device_id").distinct()
             .groupBy("window_start").agg(F.count(F.lit(1)).alias("n_devices")))

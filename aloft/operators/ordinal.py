@@ -24,12 +24,13 @@ BUCKET = "_bucket"
 
 def positioned(df: DataFrame, keys: Sequence[str], order: Sequence[Column], bucket: Column,
                pos: str = "pos", extra_bucket_aggs: Sequence[Column] = (),
-               keep: StorageLevel | None = None) -> tuple[DataFrame, DataFrame]:
+               keep: StorageLevel | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Add a 0-based position ``pos`` within ``keys`` in ``order``.
 
-    Returns ``(rows, buckets)``: the rows with ``pos`` and the bucket column, and
+    Returns ``(rows, buckets, ranked)``: the rows with ``pos`` and the bucket column,
     the per-(key, bucket) table with ``_count``, ``_before`` and any extra
-    aggregates. Both stay partitioned by (key, bucket): joining more per-bucket
+    aggregates, and the numbered rows that ``keep`` persists, for the caller to
+    release. The first two stay partitioned by (key, bucket): joining more per-bucket
     facts on those columns does not move the rows again.
 
     With ``keep``, the numbered rows are persisted at that storage level, so a
@@ -50,7 +51,7 @@ def positioned(df: DataFrame, keys: Sequence[str], order: Sequence[Column], buck
     rows = (ranked.join(buckets.select(*keys, BUCKET, "_before"), [*keys, BUCKET])
             .withColumn(pos, (F.col("_before") + F.col("_rn") - 1).cast("long"))
             .drop("_rn", "_before"))
-    return rows, buckets
+    return rows, buckets, ranked
 
 
 def explode_range(df: DataFrame, count: Column, name: str, chunk: int = 4096, spread_keys: Sequence[str] = (),

@@ -86,3 +86,17 @@ def device_sampling_rate(readings: DataFrame, keys=SERIES_KEYS, params: Detector
     )
     rate = F.when(F.col("span_s") != 0, (F.col("n_readings") - 1) / F.col("span_s"))
     return agg.select(*keys, "n_readings", "span_s", rate.alias("rate_hz"), "max_gap_s", "n_repeated_times")
+
+
+def crash_status(readings: DataFrame, keys=SERIES_KEYS, params: DetectorParams = DEFAULT) -> DataFrame:
+    """The status of every key as far as crashes need it, from one aggregate.
+
+    The dip rule never scores a crashed key, so for those ``rmse`` (null) and ``malfunctioning``
+    (false) are what the detector gives; for others ``malfunctioning`` is null, not judged.
+    """
+    lows = readings.groupBy(*keys).agg(
+        F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"),
+        F.count(F.lit(1)).cast("int").alias("n_readings"), F.min("barometric_reading").alias("min_reading"))
+    crashed = F.col("min_reading") < F.lit(params.crash_floor)
+    return lows.select(*keys, "latitude", "longitude", "n_readings", "min_reading", F.lit(None).cast("double").alias("rmse"),
+                       F.when(crashed, F.lit(False)).alias("malfunctioning"), crashed.alias("crashed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aloft.functions.columns import window_start
 from aloft.operators import decode, episodes, series
 from aloft.operators import messages as messages_ops
 from aloft.operators.detector import Detector
@@ -131,7 +132,7 @@ def malfunctioning_devices(spark: SparkSession, tables: str) -> DataFrame:
 
 def crashed_devices(spark: SparkSession, tables: str) -> DataFrame:
     """Drone-minutes flagged as crashed, with all status columns."""
-    return device_status(spark, tables).filter("crashed")
+    return series.crash_status(readings(spark, tables)).filter("crashed").select(*STATUS)
 
 
 def crash_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -226,7 +227,7 @@ def late_window_revisions(spark: SparkSession, tables: str) -> DataFrame:
 def sliding_malfunctions(spark: SparkSession, tables: str, width_s: int = 60, slide_s: int = 30) -> DataFrame:
     """Drone status on one-minute windows sliding every thirty seconds; each reading is in two windows."""
     r = decode_telemetry(spark, tables)
-    first = (F.floor(F.col("epoch_s") / slide_s) * slide_s).cast("long")
+    first = window_start(F.col("epoch_s"), slide_s)
     starts = F.array(*[first - F.lit(k * slide_s) for k in range(width_s // slide_s)])
     windows = r.withColumn("window_start", F.explode(starts))
     return status_of(windows).select(*STATUS)
@@ -234,7 +235,7 @@ def sliding_malfunctions(spark: SparkSession, tables: str, width_s: int = 60, sl
 
 def crash_onsets(spark: SparkSession, tables: str) -> DataFrame:
     """The first crashed minute of each crash episode of a drone."""
-    return episodes.crash_onsets(device_status(spark, tables))
+    return episodes.crash_onsets(series.crash_status(readings(spark, tables)))
 
 
 def crash_hotspots(spark: SparkSession, tables: str) -> DataFrame:
@@ -277,4 +278,4 @@ def status_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def crash_recovery_times(spark: SparkSession, tables: str) -> DataFrame:
     """Per crash episode: the next minute the drone reported without a crash, and how long that took."""
-    return episodes.crash_recovery_times(device_status(spark, tables))
+    return episodes.crash_recovery_times(series.crash_status(readings(spark, tables)))

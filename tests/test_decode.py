@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from aloft.operators import decode
+from aloft.operators import alerts, decode, series
 from aloft.plans import telemetry
 
 T0 = dt.datetime(2026, 6, 1, 8, 0, 0)
@@ -66,3 +66,26 @@ def test_dedup_keeps_earliest_copy(spark):
     msgs = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
     out = decode.dedup_telemetry(decode.decode_telemetry(msgs)).collect()
     assert len(out) == 1 and (out[0].partition, out[0].offset, out[0].n_copies) == (0, 9, 3)
+
+
+def test_only_one_object_counts_and_every_finite_time(spark):
+    # Made-up messages: text behind the object, a second object, a wrong type, single quotes inside.
+    good = '{"device_id": 7, ' + GOOD + '}'
+    cases = [(good + " x", "malformed"), (good + good, "malformed"), (good + ", " + good, "malformed"), (good + "]", "malformed"),
+             (" " + good + "\n", None), ('{"TimeStamp": "abc"}', "bad_device_id"), ("{}", "bad_device_id"),
+             ('{"device_id": 7, "diag": {"a": {}}, ' + GOOD + '}', None), ('{"device_id": 7, "diag": {"a": 1}, ' + GOOD + '} x', "malformed"),
+             (good.replace("1780300800.25", "1780300800250"), None), (good.replace("1780300800.25", "1e300"), None)]
+    rows = [(0, i, T0, None, value) for i, (value, _) in enumerate(cases)]
+    msgs = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
+    assert {r.offset: r.reason for r in decode.parse_telemetry(msgs).collect()} == {i: reason for i, (_, reason) in enumerate(cases)}
+    readings = {r.offset: r for r in decode.decode_telemetry(msgs).collect()}
+    assert readings[9].event_time is None and readings[9].epoch_s == 1780300800250.0
+    status = telemetry.status_of(series.with_window(decode.decode_telemetry(msgs))).collect()
+    assert sum(r.n_readings for r in status) == 4
+
+
+def test_alerts_are_strict_json(spark):
+    values = ['{"device_id": 5}', "{'device_id': 5}", '{"device_id": 5} x', '{"device_id": "6"}']  # made up
+    msgs = spark.createDataFrame([(0, i, T0, None, value) for i, value in enumerate(values)],
+                                 "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
+    assert [r.device_id for r in alerts.decode_alerts(msgs).orderBy("offset").collect()] == [5, 6]

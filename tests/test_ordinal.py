@@ -14,7 +14,7 @@ def test_positions_match_row_number(spark):
     rows += [(4, rng.uniform(0, 60), 0.0) for _ in range(3000)]          # one hot key
     df = spark.createDataFrame(rows, "k INT, t DOUBLE, v DOUBLE")
     order = [F.col("t").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    got, _ = positioned(df, ["k"], order, F.floor(F.col("t") / 2), "pos")
+    got, *_ = positioned(df, ["k"], order, F.floor(F.col("t") / 2), "pos")
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("k").orderBy(*order)) - 1)
     a = sorted((r.k, r.pos, r.t, r.v) for r in got.collect())
     b = sorted((r.k, r.pos, r.t, r.v) for r in want.collect())
