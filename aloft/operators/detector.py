@@ -262,8 +262,8 @@ class Detector:
         large for that, the sum is taken in doubles and rounded to the precision of a float.
         """
         d = F.col("observed") - F.col("expected")
-        square, limit = d * d, F.lit(1e14)
-        exact = F.sum(F.when(square < limit, square).cast("decimal(28,13)")).cast("double")
+        square, limit = d * d, F.lit(1e10)
+        exact = F.sum(F.when(square < limit, square).cast("decimal(28,17)")).cast("double")
         rough = F.sum(square)
         rough = F.when(rough < F.lit(1e38), rough.cast("float").cast("double")).otherwise(rough)
         return (self.resampled().groupBy(*self.keys)

@@ -15,7 +15,7 @@ from aloft.operators import episodes, fleet
 from aloft.plans import telemetry
 from aloft.session import run_dir
 from aloft.sources import status_table
-from aloft.sources.archive import ARCHIVE_ARRAYS, by_date, write_archive
+from aloft.sources.archive import archive_rows, read_windows, replace_windows
 from aloft.sources.tables import table_path
 
 
@@ -64,19 +64,14 @@ def merge_device_status(spark: SparkSession, tables: str, target: str | None = N
     return spark.read.parquet(target)
 
 
-def _read_back(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
-    """Read a table written partitioned by window_start, with window_start as BIGINT again."""
-    df = spark.read.parquet(path).withColumn("window_start", F.col("window_start").cast("long"))
-    return df.select(*cols)
-
-
 def archive_malfunctions(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Archive the one-minute trace of every malfunctioning drone-minute, and read the archive back."""
     target = target or f"{run_dir(spark, 'archive_malfunctions')}/archive"
-    det = telemetry.detector(spark, tables)
-    write_archive(det.status(), telemetry.readings(spark, tables), target)
-    cols = ["window_start", "device_id", "latitude", "longitude", *ARCHIVE_ARRAYS, "malfunctioning", "crashed"]
-    return _read_back(spark, target, cols)
+    readings = telemetry.readings(spark, tables)
+    status = telemetry.status_of(readings)
+    rows = archive_rows(status, readings)
+    replace_windows(rows, status, target)
+    return read_windows(spark, target, rows.schema)
 
 
 def publish_crash_alerts(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -99,7 +94,7 @@ def malfunction_context(spark: SparkSession, tables: str, target: str | None = N
     det = telemetry.detector(spark, tables)
     flagged = det.status().filter("malfunctioning").select("window_start", "device_id", "rmse")
     rows = det.context().join(flagged, ["window_start", "device_id"])
-    by_date(rows).hint("rebalance", "date", "window_start").write.mode("overwrite").partitionBy("date", "window_start").parquet(target)
-    cols = ["window_start", "device_id", "i", "offset_s", "epoch_s", "barometric_reading", "gyrometer_x",
-            "gyrometer_y", "wind_speed", "rmse"]
-    return _read_back(spark, target, cols)
+    rows = rows.select("window_start", "device_id", "i", "offset_s", "epoch_s", "barometric_reading", "gyrometer_x",
+                       "gyrometer_y", "wind_speed", "rmse")
+    replace_windows(rows, det.stats(), target)
+    return read_windows(spark, target, rows.schema)

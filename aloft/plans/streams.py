@@ -44,7 +44,7 @@ def monitor_fleet(spark: SparkSession, tables: str, out: str | None = None) -> D
 def windowed_status(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Drone status per one-minute event window from the stream, with ten seconds of allowed lateness."""
     out = out or run_dir(spark, "windowed_status")
-    _run(jobs.windowed_status(stream_table(spark, tables, "telemetry_log"), f"{out}/status", f"{out}/_checkpoint",
+    _run(jobs.windowed_status(stream_table(spark, tables, "telemetry_log"), out, f"{out}/_checkpoint",
                               trigger=DONE))
     return (spark.read.parquet(f"{out}/status")
             .select(F.col("window_start").cast("long").alias("window_start"), "device_id", *STATUS))
@@ -95,7 +95,7 @@ def merge_backfill_readings(spark: SparkSession, tables: str, out: str | None =
              .withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long"))
              .withColumn("arrival_time", F.lit(None).cast("timestamp")))
     fresh = jobs.with_landing_columns(fresh, "recorder")
-    jobs.append_new_readings(spark, fresh, f"{out}/readings", match="time")
+    jobs.append_new_readings(spark, fresh, f"{out}/readings")
     return spark.read.parquet(f"{out}/readings").select(
         "device_id", "epoch_s", "event_time", "latitude", "longitude", "barometric_reading", "gyrometer_x",
         "gyrometer_y", "wind_speed", "event_date", "event_hour", "partition", "offset", "arrival_time", "source")

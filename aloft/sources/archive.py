@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aloft.operators import series
 
@@ -19,20 +20,48 @@ def by_date(df: DataFrame, time_key: str = "window_start") -> DataFrame:
     return df.withColumn("date", F.to_date(F.timestamp_seconds(F.col(time_key))))
 
 
-def write_archive(status: DataFrame, readings: DataFrame, path: str, keys=("window_start", "device_id")) -> None:
-    """Append the whole series of every malfunctioning key to the Parquet archive at ``path``.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def replace_windows(rows: DataFrame, windows: DataFrame, path: str, time_key: str = "window_start") -> None:
+    """Replace the given ``windows`` of the table at ``path`` by ``rows``; other windows stay.
+
+    The table is partitioned by date and window. A window that had rows and has none any more
+    gets one row of nulls, which :func:`read_windows` leaves out: partitions are only ever
+    overwritten, never removed.
+    """
+    spark, rows = rows.sparkSession, by_date(rows, time_key)
+    if path_exists(spark, path):
+        stored = spark.read.schema(rows.schema).parquet(path).select(time_key).distinct()
+        emptied = stored.join(windows.select(time_key).distinct(), time_key, "left_semi") \
+            .join(rows.select(time_key).distinct(), time_key, "left_anti").checkpoint()
+        rows = rows.unionByName(by_date(emptied, time_key), allowMissingColumns=True)
+    (rows.hint("rebalance", "date", time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date", time_key).parquet(path))
+
 
-    One row per flagged key: its five sensor lists in series order (nulls kept in
-    place, so positions line up), position and flags. The archive is partitioned
-    by date and window; writing a window again replaces that window's partition,
-    so a replayed batch leaves the archive unchanged.
+def read_windows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of a table written by :func:`replace_windows`; none if nothing was ever written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where("device_id IS NOT NULL").select(schema.names)
+
+
+def archive_rows(status: DataFrame, readings: DataFrame, keys=("window_start", "device_id")) -> DataFrame:
+    """The whole series of every malfunctioning key: five sensor lists in series order, position and flags.
+
+    Nulls stay in place, so positions in the lists line up.
     """
     keys = list(keys)
-    time_key = keys[0]
     flagged = status.filter("malfunctioning").select(*keys, "latitude", "longitude", "malfunctioning", "crashed")
     traces = series.device_series(readings.join(flagged.select(*keys), keys, "left_semi"), keys)
     arrays = [F.transform("readings", _field(src)).alias(c)
               for c, src in zip(ARCHIVE_ARRAYS, ["epoch_s", *ARCHIVE_ARRAYS[1:]])]
-    rows = traces.join(flagged, keys).select(*keys, "latitude", "longitude", *arrays, "malfunctioning", "crashed")
-    (by_date(rows, time_key).hint("rebalance", "date", time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", time_key).parquet(path))
+    return traces.join(flagged, keys).select(*keys, "latitude", "longitude", *arrays, "malfunctioning", "crashed")
+
+
+def write_archive(status: DataFrame, readings: DataFrame, path: str, keys=("window_start", "device_id")) -> None:
+    """Archive the series of every malfunctioning key, replacing each window that ``status`` covers."""
+    replace_windows(archive_rows(status, readings, keys), status, path, keys[0])

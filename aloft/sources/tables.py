@@ -22,7 +22,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     A production deployment reads the topic itself with
     ``aloft.sources.topic.read_topic_stream``; both give the same columns.
     """
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    # The pattern matches a table stored as one file as well as a folder of part files.
+    return reader.parquet(f"{table_path(root, name)[:-1]}[t]")

@@ -8,20 +8,21 @@ batch or by the minute are overwritten, never appended twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aloft.functions.columns import ts_window_start
+from aloft.functions.columns import ts_window_start, window_start
 from aloft.operators import alerts as alert_ops
 from aloft.operators import decode, fleet
 from aloft.operators.detector import FIELDS, Detector
+from aloft.operators.messages import on_time
 from aloft.params import DEFAULT, DetectorParams
 from aloft.sources import status_table
-from aloft.sources.archive import write_archive
+from aloft.sources.archive import path_exists, write_archive
 
 STATUS_COLUMNS = ["latitude", "longitude", "n_readings", "min_reading", "rmse", "malfunctioning", "crashed"]
 
@@ -37,16 +38,24 @@ def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _touched_windows(spark: SparkSession, path: str, landed: DataFrame, key: str) -> DataFrame | None:
+    """All readings landed at ``path`` in the windows that ``landed`` touches; none if it is empty.
+
+    The range of windows is a filter on the partition column, so only folders within it are read.
+    """
+    first, last = landed.agg(F.min(key), F.max(key)).first()
+    if first is None:
+        return None
+    within = spark.read.parquet(path).filter(F.col(key).between(first, last)).withColumn(key, F.col(key).cast("long"))
+    return within.join(landed.select(key).distinct(), key, "left_semi")
 
 
 # ---- the fleet monitor ------------------------------------------------------------
 
 def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: DetectorParams = DEFAULT,
-                  trigger: dict | None = None, clock: str = "arrival") -> StreamingQuery:
+                  trigger: dict | None = None, clock: str = "arrival",
+                  alert_sink: Callable[[DataFrame], None] | None = None,
+                  status_sink: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """The whole monitoring job on a telemetry stream, batched by arrival minute.
 
     Each micro-batch: rejects go to ``out/quarantine``; accepted readings land in
@@ -60,6 +69,8 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     ``trigger`` defaults to ``{"processingTime": "60 seconds"}``; tests pass
     ``{"availableNow": True}``. With ``clock="event"`` a reading joins the minute
     of its device time instead, and a late reading revises that minute's outputs.
+    ``alert_sink`` also gets each batch's alert messages and ``status_sink`` each new
+    status table, for a topic and a database; a replayed batch hands them over again.
     """
     keys = ["batch_start", "device_id"]
 
@@ -76,21 +87,27 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
                       .withColumn("batch_start", ts_window_start(clock_col, params.window_s))
                       .withColumn("batch_id", F.lit(batch_id)))
             _overwrite_partitions(landed, f"{out}/readings", ["batch_start", "batch_id"])
-            touched = landed.select("batch_start").distinct()
-            minutes = (spark.read.parquet(f"{out}/readings")
-                       .withColumn("batch_start", F.col("batch_start").cast("long"))
-                       .join(F.broadcast(touched), "batch_start", "left_semi"))
+            minutes = _touched_windows(spark, f"{out}/readings", landed, "batch_start")
+            if minutes is None:
+                return
             det = Detector(minutes, keys, params)
             status = det.status().select(*keys, *STATUS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
             _overwrite_partitions(status, f"{out}/status", ["batch_start"])
             crashed = status.filter("crashed").select(*keys, "latitude", "longitude")
-            _overwrite_partitions(alert_ops.encode_alerts(crashed, keys).withColumn(
-                "batch_start", F.split("key", ":")[0].cast("long")), f"{out}/alerts", ["batch_start"])
+            alerts = alert_ops.encode_alerts(crashed, keys)
+            _overwrite_partitions(alerts.withColumn("batch_start", F.split("key", ":")[0].cast("long")),
+                                  f"{out}/alerts", ["batch_start"])
+            if alert_sink:
+                alert_sink(alerts)
             write_archive(status, minutes, f"{out}/archive", keys)
-            all_status = (spark.read.parquet(f"{out}/status")
-                          .withColumn("batch_start", F.col("batch_start").cast("long")))
-            status_table.replace_status_parquet(fleet.latest_status(all_status, "batch_start"),
-                                                f"{out}/fleet_status")
+            # The newest minute of all is this batch's newest or a later one.
+            newest = status.agg(F.max("batch_start")).first()[0]
+            recent = (spark.read.parquet(f"{out}/status").filter(F.col("batch_start") >= newest)
+                      .withColumn("batch_start", F.col("batch_start").cast("long")))
+            snapshot = fleet.latest_status(recent, "batch_start")
+            status_table.replace_status_parquet(snapshot, f"{out}/fleet_status")
+            if status_sink:
+                status_sink(snapshot)
             status.unpersist()
             det.release()
         finally:
@@ -102,16 +119,17 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
 
 # ---- message counts ---------------------------------------------------------------------
 
-def message_counts(messages: DataFrame, width_s: int = 10, lateness: str = "1 minute",
+def message_counts(messages: DataFrame, width_s: int = 10,
                    checkpoint: str | None = None, sink: str = "console",
                    trigger: dict | None = None) -> StreamingQuery:
     """Print the number of messages per ``width_s``-second arrival window, each micro-batch.
 
     Every message counts, malformed and repeated ones included. Counts are kept
-    per window in the state store and shown in update mode as they grow; the
-    watermark on arrival time lets old windows be dropped from state.
+    per window in the state store and shown in update mode as they grow. There is no
+    watermark: partitions may be read at very different paces, and a window's state is one
+    number.
     """
-    counts = (messages.withWatermark("timestamp", lateness)
+    counts = (messages
               .groupBy(F.window("timestamp", f"{width_s} seconds"))
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.unix_seconds(F.col("window.start")).alias("window_start"), "n"))
@@ -126,38 +144,32 @@ def message_counts(messages: DataFrame, width_s: int = 10, lateness: str = "1 mi
 # ---- event-time windows ---------------------------------------------------------------
 
 def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: DetectorParams = DEFAULT,
-                    lateness: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
-    """Drone status per one-minute event window, emitted once the watermark closes the window.
-
-    A stateful windowed aggregate keeps the readings of open windows (bounded by
-    drones x rate x (window + lateness)); each closed window is emitted once,
-    scored by the batch detector and written to ``out`` in a partition named by
-    the micro-batch, which a replay of that batch overwrites. Readings later than
-    the allowed lateness are dropped by the watermark.
+                    lateness_s: float = 10.0, trigger: dict | None = None) -> StreamingQuery:
+    """Drone status per one-minute event window, from readings that arrived in time.
+
+    A reading is in time if it arrived within ``lateness_s`` seconds of its window's end, by its
+    own arrival time, so it does not matter in which order topic partitions are read. Each
+    micro-batch lands its readings in ``out/readings`` by window and scores the windows it
+    touched again from all their readings; ``out/status`` always holds the status of every
+    window so far, the newest included. Replaying a batch changes nothing.
     """
-    readings = decode.decode_telemetry(messages)
-    grouped = (readings.withWatermark("event_time", lateness)
-               .groupBy(F.window("event_time", f"{params.window_s} seconds"), "device_id")
-               .agg(F.collect_list(F.struct(*FIELDS)).alias("readings")))
+    keys = ["window_start", "device_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The closed windows are read by several detector branches: keep them once
-        # rather than running the stateful aggregate again for each branch.
-        rows = batch.select(F.unix_seconds(F.col("window.start")).alias("window_start"), "device_id",
-                            F.inline("readings")).persist(StorageLevel.MEMORY_AND_DISK)
+        landed = on_time(decode.decode_telemetry(batch), params.window_s, lateness_s).select("device_id", *FIELDS) \
+            .withColumn("window_start", window_start(F.col("epoch_s"), params.window_s)) \
+            .withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if rows.isEmpty():
-                return
-            det = Detector(rows, ["window_start", "device_id"], params)
-            status = (det.status().select("window_start", "device_id", *STATUS_COLUMNS)
-                      .withColumn("batch_id", F.lit(batch_id)))
-            _overwrite_partitions(status, out, ["batch_id"])
-            det.release()
+            _overwrite_partitions(landed, f"{out}/readings", ["window_start", "batch_id"])
+            windows = _touched_windows(batch.sparkSession, f"{out}/readings", landed, "window_start")
+            if windows is not None:
+                det = Detector(windows, keys, params)
+                _overwrite_partitions(det.status().select(*keys, *STATUS_COLUMNS), f"{out}/status", ["window_start"])
+                det.release()
         finally:
-            rows.unpersist()
+            landed.unpersist()
 
-    return (grouped.writeStream.outputMode("append").foreachBatch(process)
-            .option("checkpointLocation", checkpoint)
+    return (messages.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "60 seconds"})).start())
 
 
@@ -197,13 +209,14 @@ def device_last_seen(messages: DataFrame, table: str, checkpoint: str, buckets:
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changed = batch.withColumn("bucket", bucket)
+        # The stateful batch is used several times below and must not run again for each.
+        changed = batch.withColumn("bucket", bucket).checkpoint()
         if changed.isEmpty():
             return
-        if _exists(spark, table):
+        if path_exists(spark, table):
             old = spark.read.parquet(table).withColumn("bucket", F.col("bucket").cast("int"))
             touched = changed.select("bucket").distinct()
-            kept = (old.join(F.broadcast(touched), "bucket", "left_semi")
+            kept = (old.join(touched, "bucket", "left_semi")
                     .join(changed.select("device_id"), "device_id", "left_anti"))
             merged = kept.unionByName(changed).checkpoint(eager=True)
         else:
@@ -220,16 +233,24 @@ def device_last_seen(messages: DataFrame, table: str, checkpoint: str, buckets:
 LANDED = [*decode.READING_COLUMNS, "event_date", "event_hour", "source"]
 
 
-def _content_match(left: DataFrame, right: DataFrame) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in decode.CONTENT_COLUMNS]
+def _touched_hours(spark: SparkSession, table: str, fresh: DataFrame) -> DataFrame:
+    """The landed readings in the hours that ``fresh`` touches; folders outside its range of dates are not read."""
+    first, last = fresh.agg(F.min("event_date"), F.max("event_date")).first()
+    inside = F.col("event_date").isNull() if first is None else \
+        F.col("event_date").isNull() | F.col("event_date").between(F.lit(first), F.lit(last))
+    stored = spark.read.schema(fresh.schema).parquet(table).filter(inside).select(*LANDED)
+    hours = fresh.select(F.col("event_date").alias("_date"), F.col("event_hour").alias("_hour")).distinct()
+    return stored.join(hours, stored["event_date"].eqNullSafe(F.col("_date"))
+                       & stored["event_hour"].eqNullSafe(F.col("_hour")), "left_semi")
 
 
 def land_readings(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Land decoded, deduplicated readings in ``table``, partitioned by event date and hour.
 
-    Within a batch the earliest copy of each reading is kept; copies already in
-    the table are skipped. A replayed or re-run batch therefore adds nothing.
+    Of all copies of a reading the earliest by arrival time, partition and offset is kept,
+    in whatever order the topic's partitions are read: the hours that a batch touches are
+    merged with it and rewritten. A replayed or re-run batch therefore changes nothing.
     Rejects go to ``quarantine`` partitioned by batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -240,8 +261,14 @@ def land_readings(messages: DataFrame, table: str, quarantine: str, checkpoint:
                 return
             _overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
                                   quarantine, ["batch_id"])
-            fresh = with_landing_columns(decode.dedup_telemetry(decode.accepted(parsed)).drop("n_copies"), "live")
-            append_new_readings(spark, fresh, table)
+            fresh = live = with_landing_columns(decode.accepted(parsed), "live")
+            others = fresh.limit(0)
+            if path_exists(spark, table):
+                stored = _touched_hours(spark, table, fresh)
+                live, others = live.unionByName(stored.filter("source = 'live'")), stored.filter("source <> 'live'")
+            live = with_landing_columns(decode.dedup_telemetry(live).drop("n_copies"), "live")
+            merged = live.unionByName(others).checkpoint()
+            _overwrite_partitions(merged, table, ["event_date", "event_hour"])
         finally:
             parsed.unpersist()
 
@@ -256,23 +283,12 @@ def with_landing_columns(readings: DataFrame, source: str) -> DataFrame:
             .select(*LANDED))
 
 
-def append_new_readings(spark: SparkSession, fresh: DataFrame, table: str,
-                        match: str = "content") -> None:
-    """Append the rows of ``fresh`` that the landed table does not hold yet.
-
-    ``match="content"`` compares every content column (nulls equal);
-    ``match="time"`` compares drone and device time only. Only the table's
-    partitions (event date and hour) that ``fresh`` touches are read.
-    """
-    if _exists(spark, table):
-        existing = spark.read.parquet(table)
-        hours = fresh.select("event_date", "event_hour").distinct()
-        existing = existing.join(F.broadcast(hours), ["event_date", "event_hour"], "left_semi")
-        if match == "content":
-            cond = _content_match(fresh, existing)
-        else:
-            cond = [fresh["device_id"] == existing["device_id"], fresh["epoch_s"] == existing["epoch_s"]]
-        fresh = fresh.join(existing, cond, "left_anti").checkpoint(eager=True)
+def append_new_readings(spark: SparkSession, fresh: DataFrame, table: str) -> None:
+    """Append the rows of ``fresh`` whose drone and device time the landed table does not hold yet."""
+    if path_exists(spark, table):
+        existing = _touched_hours(spark, table, fresh)
+        same = (fresh["device_id"] == existing["device_id"]) & (fresh["epoch_s"] == existing["epoch_s"])
+        fresh = fresh.join(existing, same, "left_anti").checkpoint()
     if not fresh.isEmpty():
         (fresh.hint("rebalance", "event_date", "event_hour").write.mode("append")
          .partitionBy("event_date", "event_hour").parquet(table))

@@ -1,5 +1,7 @@
 """Streaming jobs equal their batch counterparts over the whole topic."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from aloft.functions.columns import ts_window_start
 from aloft.operators import decode
 from aloft.operators.detector import Detector
 from aloft.plans import alerts, streams, telemetry
+from aloft.sources.archive import read_windows, replace_windows
+from aloft.sources.tables import stream_table
+from aloft.streaming import jobs
 
 
 def _rows(df):
@@ -48,28 +53,83 @@ def test_merge_backfill_is_idempotent(spark, sf01, tmp_path):
     assert n_live == telemetry.dedup_telemetry(spark, sf01).count()
     from aloft.plans.backfill import attach_locations
     from aloft.operators.backfill import recorder_readings
-    from aloft.streaming import jobs
     rec = recorder_readings(attach_locations(spark, sf01))
     fresh = jobs.with_landing_columns(
         rec.withColumn("event_time", F.timestamp_seconds("epoch_s")).withColumn("partition", F.lit(None).cast("int"))
         .withColumn("offset", F.lit(None).cast("long")).withColumn("arrival_time", F.lit(None).cast("timestamp")),
         "recorder")
     before = once.count()
-    jobs.append_new_readings(spark, fresh, f"{tmp_path}/readings", match="time")
+    jobs.append_new_readings(spark, fresh, f"{tmp_path}/readings")
     assert spark.read.parquet(f"{tmp_path}/readings").count() == before
 
 
-def test_windowed_status_equals_batch_for_emitted_windows(spark, sf01, tmp_path):
-    got = streams.windowed_status(spark, sf01, str(tmp_path)).collect()
-    batch = {(r.window_start, r.device_id): tuple(r) for r in telemetry.device_status(spark, sf01).collect()}
-    assert len(got) > 0.9 * len(batch)
-    for r in got:
-        assert tuple(r) == batch[(r.window_start, r.device_id)]
+@pytest.fixture(scope="module")
+def by_partition(spark, tmp_path_factory):
+    """The smallest topic as a folder of files, one per topic partition, behind one that holds only rejects."""
+    tables = tmp_path_factory.mktemp("tables")
+    log = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "telemetry_log.parquet")).coalesce(1)
+    # The first file holds a made-up message that no decoder accepts.
+    bad = log.limit(1).select(F.lit(99).alias("partition"), F.lit(0).cast("long").alias("offset"), "timestamp", "key",
+                              F.lit("not JSON").alias("value"))
+    target = str(tables / "telemetry_log.parquet")
+    bad.write.parquet(target)
+    for (partition,) in sorted(log.select("partition").distinct().collect()):
+        log.filter(F.col("partition") == partition).write.mode("append").parquet(target)
+    return str(tables)
+
+
+def _finish(query):
+    query.awaitTermination()
+    query.stop()
+
+
+def _one_by_one(spark, tables):
+    return stream_table(spark, tables, "telemetry_log", max_files_per_trigger=1)
+
+
+def test_windowed_status_does_not_depend_on_the_order_of_partitions(spark, by_partition, tmp_path):
+    _finish(jobs.windowed_status(_one_by_one(spark, by_partition), str(tmp_path), f"{tmp_path}/_checkpoint", trigger=streams.DONE))
+    status = spark.read.parquet(f"{tmp_path}/status").withColumn("window_start", F.col("window_start").cast("long"))
+    assert _rows(status.select(*telemetry.STATUS)) == _rows(telemetry.on_time_status(spark, by_partition))
+
+
+def test_windowed_status_equals_on_time_status(spark, sf01, tmp_path):
+    assert _rows(streams.windowed_status(spark, sf01, str(tmp_path))) == _rows(telemetry.on_time_status(spark, sf01))
+
+
+def test_landing_keeps_the_earliest_copy_across_batches(spark, by_partition, tmp_path):
+    _finish(jobs.land_readings(_one_by_one(spark, by_partition), f"{tmp_path}/readings", f"{tmp_path}/quarantine",
+                               f"{tmp_path}/_checkpoint", trigger=streams.DONE))
+    want = telemetry.dedup_telemetry(spark, by_partition).drop("n_copies")
+    assert _rows(spark.read.parquet(f"{tmp_path}/readings").select(*want.columns)) == _rows(want)
+
+
+def test_monitor_survives_rejects_and_frees_its_cache(spark, by_partition, tmp_path):
+    spark.catalog.clearCache()
+    given = []
+    _finish(jobs.monitor_fleet(_one_by_one(spark, by_partition), str(tmp_path), f"{tmp_path}/_checkpoint", clock="event",
+                               trigger=streams.DONE, alert_sink=lambda alerts: given.append(alerts.count())))
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    status = spark.read.parquet(f"{tmp_path}/status").withColumn("window_start", F.col("batch_start").cast("long"))
+    assert _rows(status.select(*telemetry.STATUS)) == _rows(telemetry.device_status(spark, by_partition))
+    assert len(given) > 1 and sum(given) > 0
+    spark.catalog.clearCache()
+
+
+def test_archives_replace_windows_and_keep_the_others(spark, tmp_path):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        rows = spark.createDataFrame([(60, 1, 0.5), (120, 2, 0.5)], "window_start bigint, device_id bigint, x double")
+        assert read_windows(spark, f"{tmp_path}/a", rows.schema).count() == 0
+        replace_windows(rows, rows, f"{tmp_path}/a")
+        replace_windows(rows.limit(0), rows.filter("window_start = 60"), f"{tmp_path}/a")
+        assert [tuple(r) for r in read_windows(spark, f"{tmp_path}/a", rows.schema).collect()] == [(120, 2, 0.5)]
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
 
 
 def test_message_counts_stream_equals_batch(spark, sf01, tmp_path):
-    from aloft.sources.tables import stream_table
-    from aloft.streaming import jobs
     q = jobs.message_counts(stream_table(spark, sf01, "telemetry_log"), sink="memory",
                             checkpoint=str(tmp_path / "ck"), trigger={"availableNow": True})
     q.awaitTermination()
