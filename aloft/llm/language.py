@@ -15,7 +15,8 @@ SUBWORD_BYTES = (2, 3, 4)
 BUCKETS = 1 << 13
 DIMENSIONS = 16
 SAMPLE_ROWS = 2000
-REJECT_BELOW = 0.5
+#: A text in two known languages gives each a half or somewhat less; below this, no language stands out.
+REJECT_BELOW = 0.35
 UNDETERMINED = "und"
 BLOCK = 1 << 20
 #: Signs, digits and white space part words; letters of ASCII and all other bytes stay.
