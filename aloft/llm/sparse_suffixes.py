@@ -118,6 +118,8 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
             rows = pa.Table.from_batches([*held.to_batches(), batch] if held else [batch]).combine_chunks()
             code, place = rows["code"].to_numpy(), rows["place"].to_numpy()
             around = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint32).reshape(len(code), -1)
+            # All matches of a suffix hold its place, so one row can span them; the farthest neighbour has the least id.
+            start, end, other = place.copy(), place.copy(), np.full(len(code), -1)
             for back in range(1, min(neighbours, len(code) - 1) + 1):
                 later = np.flatnonzero(code[back:] == code[:-back]) + back
                 later = later[later >= old]
@@ -126,7 +128,11 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
                 right = _run_length(same[:, before:])
                 long = left + right >= min_words
                 later, left, right = later[long], left[long], right[long]
-                yield _matches(rows, place[later] - left, place[later] + right, later, later - back)
+                start[later] = np.minimum(start[later], place[later] - left)
+                end[later] = np.maximum(end[later], place[later] + right)
+                other[later] = later - back
+            own = np.flatnonzero(other >= 0)
+            yield _matches(rows, start[own], end[own], own, other[own])
             if first:
                 yield _edges(rows.slice(0, neighbours))
                 first = False
