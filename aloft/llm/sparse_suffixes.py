@@ -74,7 +74,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
     kept = content.select("doc_id", suffixes("content").alias("kept")) \
         .select("doc_id", F.explode(F.arrays_zip("kept.places", "kept.codes")).alias("suffix")) \
         .select("doc_id", F.col("suffix.places").alias("place"), F.col("suffix.codes").alias("code"))
-    shared = kept.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
+    # Written out, so that the join has plain shuffles on both sides and a very common beginning is split over tasks.
+    shared = kept.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code").checkpoint()
     by_document = kept.join(shared, "code", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
