@@ -70,21 +70,33 @@ def next_alerts(alerts: DataFrame, positions: DataFrame, offsets_per_bucket: int
 
     An alert is pending when its offset is at or past the group's position on its
     partition. Alerts are summarised per offset range (earliest alert of each
-    range); a group reads whole ranges past its position from the summaries, and
-    raw alerts only from the range that holds its position. So no alert is
-    paired with every group.
+    range). A running minimum from the end of the partition gives each group the
+    earliest alert of all ranges past its own, as one row; raw alerts are read only
+    from the range that holds its position.
     """
     order = F.struct("alert_time", "partition", "offset", "device_id", "latitude", "longitude")
     bucket = F.floor(F.col("offset") / F.lit(offsets_per_bucket))
-    a = alerts.withColumn("_bucket", bucket).withColumn("_first", order)
+    a = alerts.select("partition", "offset", bucket.alias("_bucket"), order.alias("_first"))
     summary = a.groupBy("partition", "_bucket").agg(F.min("_first").alias("_first"))
-    pos = positions.select("group_id", F.col("partition").alias("_ppart"), F.col("next_offset").alias("_pnext"),
-                           F.floor(F.col("next_offset") / F.lit(offsets_per_bucket)).alias("_pbucket"))
-    past = (pos.join(summary, F.col("_ppart") == F.col("partition"))
-            .filter(F.col("_bucket") > F.col("_pbucket"))
+    pos = positions.select("group_id", "partition", F.col("next_offset").alias("_next"),
+                           F.floor(F.col("next_offset") / F.lit(offsets_per_bucket)).alias("_bucket"))
+    further = Window.partitionBy("partition").orderBy(F.desc("_bucket")).rangeBetween(Window.unboundedPreceding, -1)
+    past = (summary.unionByName(pos.drop("_next"), allowMissingColumns=True)
+            .withColumn("_first", F.min("_first").over(further))
+            .filter(F.col("group_id").isNotNull() & F.col("_first").isNotNull())
             .select("group_id", "_first"))
-    inside = (pos.join(a, (F.col("_ppart") == F.col("partition")) & (F.col("_pbucket") == F.col("_bucket")))
-              .filter(F.col("offset") >= F.col("_pnext"))
+    inside = (pos.join(a, ["partition", "_bucket"])
+              .filter(F.col("offset") >= F.col("_next"))
               .select("group_id", "_first"))
     best = past.unionByName(inside).groupBy("group_id").agg(F.min("_first").alias("_a"))
     return best.select("group_id", *[F.col(f"_a.{c}").alias(c) for c in ALERT_COLUMNS])
+
+
+def missed_alerts(wanted: DataFrame, sent: DataFrame) -> DataFrame:
+    """The rows of ``wanted`` (window_start, device_id) whose drone has no alert in ``sent`` since the window began.
+
+    Only each drone's last alert matters, so a drone with very many alerts costs one row.
+    """
+    last = sent.groupBy(F.col("device_id").alias("_device")).agg(F.unix_seconds(F.max("alert_time")).alias("_last"))
+    told = (F.col("device_id") == F.col("_device")) & (F.col("_last") >= F.col("window_start"))
+    return wanted.join(last, told, "left_anti")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aloft.functions.columns import epoch_to_timestamp, is_finite
+
 ARCHIVE_COLUMNS = ["device_id", "barometric_reading", "latitude", "longitude", "gyrometer_x", "gyrometer_y",
                    "wind_speed", "TimeStamp", "malfunctioning", "crashed"]
 
@@ -28,3 +30,9 @@ def archive_readings(archive: DataFrame) -> DataFrame:
     return rows.select("series_id", "device_id", "window_start", "was_malfunctioning",
                        F.col("i").cast("int").alias("i"), F.col("_p.TimeStamp").alias("epoch_s"),
                        F.col("_p.barometric_reading").alias("barometric_reading"))
+
+
+def dated_traces(archive: DataFrame) -> DataFrame:
+    """Each distinct archive row with ``trace_date``, the UTC date of its least finite time (null without one)."""
+    first = F.array_min(F.filter("TimeStamp", is_finite))
+    return archive.distinct().withColumn("trace_date", F.to_date(epoch_to_timestamp(first)))

@@ -56,3 +56,24 @@ def merge_status(existing: DataFrame, status: DataFrame) -> DataFrame:
     new = latest_per_device(status).select(*cols)
     kept = existing.select(*cols).join(new.select("device_id"), "device_id", "left_anti").distinct()
     return new.unionByName(kept)
+
+
+def service_record(minutes: DataFrame, reports: DataFrame) -> DataFrame:
+    """One row per drone: its minutes, malfunctioning and crashed minutes, last fault and operator reports.
+
+    ``minutes`` has device_id, window_start and both flags. A minute found several times counts
+    once, with a flag set if any copy has it. A row without a window_start adds the drone but no minute.
+    """
+    flag = {name: F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in ("malfunctioning", "crashed")}
+    once = minutes.filter("window_start IS NOT NULL").groupBy("device_id", "window_start").agg(*flag.values())
+    flown = once.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_minutes"), F.count_if("malfunctioning").alias("n_malfunctioning"),
+        F.count_if("crashed").alias("n_crashed"),
+        F.max(F.when(F.col("malfunctioning") | F.col("crashed"), F.col("window_start"))).alias("last_fault"))
+    reported = reports.groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_reports"), F.count_if(F.col("label") == 1).alias("n_confirmed"),
+        F.count_if(F.col("label") == 0).alias("n_refuted"))
+    undated = minutes.filter("window_start IS NULL").select("device_id").distinct()
+    counts = ["n_minutes", "n_malfunctioning", "n_crashed", "n_reports", "n_confirmed", "n_refuted"]
+    return (flown.join(reported, "device_id", "full").join(undated, "device_id", "full").fillna(0, counts)
+            .select("device_id", *counts[:3], "last_fault", *counts[3:]))

@@ -82,10 +82,10 @@ def approx_top_talkers(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Drones that sent at least ``share`` of all accepted readings.
 
     Counts per drone are combined before the shuffle (a hot drone costs one row
-    per task), so they are exact; the total is a scalar aggregate joined back.
+    per task), so they are exact; the total is their sum, one row joined back.
     """
     per_device = readings.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_readings"))
-    total = readings.agg(F.count(F.lit(1)).alias("_total"))
+    total = per_device.agg(F.sum("n_readings").alias("_total"))
     return (per_device.crossJoin(F.broadcast(total))
             .filter(F.col("n_readings") >= F.lit(share) * F.col("_total"))
             .select("device_id", "n_readings", (F.col("n_readings") / F.col("_total")).alias("share")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aloft.operators import alerts as ops
+from aloft.plans import telemetry
 from aloft.sources.tables import read_table
 
 
@@ -28,3 +29,8 @@ def next_alerts(spark: SparkSession, tables: str) -> DataFrame:
     log = read_table(spark, tables, "alert_log")
     positions = ops.group_positions(read_table(spark, tables, "alert_commits"), log)
     return ops.next_alerts(ops.decode_alerts(log), positions)
+
+
+def missed_crash_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Crash alerts that the telemetry calls for and the alert topic never told operators, ready to be sent again."""
+    return ops.missed_alerts(telemetry.crash_alerts(spark, tables), read_crash_alerts(spark, tables))

@@ -9,6 +9,7 @@ from aloft.functions.columns import is_finite
 from aloft.operators import archive as ops
 from aloft.operators import learn
 from aloft.operators.detector import Detector
+from aloft.session import run_dir
 from aloft.sources.tables import read_table
 
 SERIES = ["series_id", "device_id", "window_start"]
@@ -44,3 +45,15 @@ def learn_dip_shapes(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     det, _ = archive_detector(spark, tables)
     vectors, offsets = learn.dip_shape_vectors(det.context(), SERIES)
     return learn.learn_shapes(vectors, offsets, k=k)
+
+
+def compact_archive(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Rewrite the trace archive as few large files per day, each distinct trace once, and read it back.
+
+    The rewritten archive goes to a new folder and the old one stays as it is, so a run that
+    stops midway loses no trace.
+    """
+    target = target or f"{run_dir(spark, 'compact_archive')}/archive"
+    traces = ops.dated_traces(read_table(spark, tables, "trace_archive"))
+    traces.hint("rebalance", "trace_date").write.partitionBy("trace_date").parquet(target)
+    return spark.read.schema(traces.schema).parquet(target)

@@ -34,16 +34,26 @@ def fleet_counts(spark: SparkSession, tables: str) -> DataFrame:
     return fleet.fleet_counts(read_status_snapshot(spark, tables))
 
 
+def newest_status(spark: SparkSession, tables: str, per_drone: bool = False) -> DataFrame:
+    """Status of the fleet's newest minute, or of each drone's own newest; the detector sees no other readings."""
+    readings = telemetry.readings(spark, tables)
+    if per_drone:
+        newest = readings.groupBy("device_id").agg(F.max("window_start").alias("window_start"))
+        return telemetry.status_of(readings.join(newest, telemetry.KEYS, "left_semi"))
+    newest = readings.agg(F.max("window_start").alias("window_start"))
+    return telemetry.status_of(readings.join(F.broadcast(newest), "window_start", "left_semi"))
+
+
 def status_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Drones added, removed or changed between the stored status table and the newest minute."""
-    new = fleet.latest_status(telemetry.device_status(spark, tables))
+    new = newest_status(spark, tables).select(*fleet.SNAPSHOT)
     return episodes.status_changes(read_status_snapshot(spark, tables), new)
 
 
 def latest_status(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Replace the status table with the drones of the latest minute, and read it back."""
     target = target or f"{run_dir(spark, 'latest_status')}/fleet_status"
-    snapshot = fleet.latest_status(telemetry.device_status(spark, tables))
+    snapshot = newest_status(spark, tables).select(*fleet.SNAPSHOT)
     status_table.replace_status_parquet(snapshot, target)
     return status_table.read_status_parquet(spark, target)
 
@@ -59,7 +69,7 @@ def merge_device_status(spark: SparkSession, tables: str, target: str | None = N
         target = f"{run_dir(spark, 'merge_device_status')}/fleet_status"
         read_status_snapshot(spark, tables).write.parquet(target)
     existing = spark.read.parquet(target)
-    merged = fleet.merge_status(existing, telemetry.device_status(spark, tables)).checkpoint(eager=True)
+    merged = fleet.merge_status(existing, newest_status(spark, tables, per_drone=True)).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 

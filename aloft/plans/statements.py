@@ -25,7 +25,7 @@ ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "
              "status_history", "detector_precision_by_category", "crash_recovery_times"]
 # Statements over the stored tables alone.
 ON_TABLES = ["archive_readings", "read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
-             "read_crash_alerts"]
+             "read_crash_alerts", "compact_archive"]
 
 
 def _read(name: str) -> str:
@@ -92,6 +92,10 @@ def statement(name: str) -> str:
         return ("SELECT window_start AS batch_start, * EXCLUDE (window_start) FROM (\n" + body + ")\n")
     if name == "next_alerts":
         return _after("alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read("next_alerts"))
+    if name == "missed_crash_alerts":
+        return _after("status AS (\n" + device_status() + "), alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read(name))
+    if name == "drone_service_record":
+        return _after("status AS (\n" + device_status() + "), recorded AS (\n" + statement("backfill_status") + ")", _read(name))
     if name == "land_readings":
         return ("SELECT * EXCLUDE (n_copies), CAST(event_time AS DATE) AS event_date, "
                 "CAST(hour(event_time) AS INTEGER) AS event_hour FROM (\n" + statement("dedup_telemetry") + ")\n")
@@ -114,4 +118,5 @@ def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
             "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "land_readings",
             "resume_alerts", "malfunction_context", "merge_backfill_readings", "rescore_archive",
+            "missed_crash_alerts", "drone_service_record",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]
