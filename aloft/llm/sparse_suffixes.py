@@ -48,9 +48,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
     Suffixes are kept at places chosen by content and sorted by their first
     ``min_words - window + 1`` words, then by document and place. Each is compared with the
     ``neighbours`` before it that begin alike: the match is extended word by word to the left and
-    right, and counts if it has ``min_words`` words. Overlapping matches of a document are joined
-    into one passage; ``copy_of`` is the smallest id it was matched with. The first copy of a
-    passage, by document id and then by place, is not listed.
+    right, and counts if it has ``min_words`` words. Where more suffixes begin alike, a match can
+    lie further back, so every run of ``min_words`` words around such a suffix that no neighbour
+    holds is also looked up by its hash. Overlapping matches of a document are joined into one
+    passage; ``copy_of`` is the smallest id it was matched with. The first copy of a passage, by
+    document id and then by place, is not listed.
 
     Words are runs of anything but ASCII white space, compared exactly. Suffixes whose beginning
     occurs once are dropped before texts are joined. The order is global, so a beginning that
@@ -75,41 +77,68 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, window: int =
         .select("doc_id", F.explode(F.arrays_zip("kept.places", "kept.codes")).alias("suffix")) \
         .select("doc_id", F.col("suffix.places").alias("place"), F.col("suffix.codes").alias("code"))
     # Written out, so that the join has plain shuffles on both sides and a very common beginning is split over tasks.
-    shared = kept.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code").checkpoint()
-    by_document = kept.join(shared, "code", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    shared = kept.groupBy("code").agg(F.count("*").alias("n")).where("n > 1") \
+        .select("code", (F.col("n") > neighbours + 1).alias("common")).checkpoint()
+    by_document = kept.join(shared, "code").groupBy("doc_id").agg(
+        F.collect_set("place").alias("places"), F.collect_set(F.when(F.col("common"), F.col("place"))).alias("common"))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    row_type = f"code bigint, doc_id {id_type}, place int, context binary"
+    row_type = f"code bigint, doc_id {id_type}, place int, windows int, context binary"
     before, after = window - 1, min_words
     rows = content.join(by_document, "doc_id").mapInArrow(_with_context(prefix, before, after), row_type)
     order = ["code", "doc_id", "place"]
-    match_type = f"doc_id {id_type}, start int, end int, copy_of {id_type}, edge struct<{row_type.replace(' ', ': ').replace(',:', ',')}>"
+    match_type = f"doc_id {id_type}, start int, end int, copy_of {id_type}, edge struct<{row_type.replace(' ', ': ').replace(',:', ',')}>, unseen array<bigint>"
     compare = _compare_neighbours(before, min_words, neighbours)
     # Kept as it is, because another run could cut the order into tasks at other places.
     found = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, match_type).checkpoint()
     edges = found.where("edge IS NOT NULL").select("edge.*").repartition(1).sortWithinPartitions(*order)
-    matches = found.unionByName(edges.mapInArrow(compare, match_type)).where("edge IS NULL")
-    return _joined(matches, id_type)
+    near = found.unionByName(edges.mapInArrow(compare, match_type)).where("end IS NOT NULL").select("doc_id", "start", "end", "copy_of")
+    return _joined(near.unionByName(_far_matches(found.where("unseen IS NOT NULL"), min_words)), id_type)
+
+
+def _far_matches(rows: DataFrame, min_words: int) -> DataFrame:
+    """Matches of the ``unseen`` runs of words with the first place that holds the same run, one row per suffix.
+
+    A run that a neighbour holds is not among them, so even a very common one is here in few
+    documents; first places are aggregated before the shuffle.
+    """
+    runs = rows.select("doc_id", F.col("start").alias("place"), F.posexplode("unseen").alias("back", "run")) \
+        .where("run <> 0").select("run", "doc_id", "place", (F.col("place") - F.col("back")).alias("start"))
+    here = F.struct("doc_id", "start")
+    first = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1").select("run", "first").checkpoint()
+    return runs.join(first, "run").where(here > F.col("first")).groupBy("doc_id", "place").agg(
+        F.min("start").alias("start"), (F.max("start") + min_words).alias("end"), F.min("first.doc_id").alias("copy_of")).drop("place")
 
 
 def _with_context(prefix: int, before: int, after: int):
-    """Rows of a suffix each, with hashes of the words around its place (0 beyond the text)."""
+    """Rows of a suffix each, with hashes of the words around its place (0 beyond the text).
+
+    ``windows`` says for how many runs of words, which begin at its place and just before, the
+    suffix answers. Those with a common beginning share out all runs that reach one of them.
+    """
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = (text.as_py() for text in batch["content"])
-            for at, (codes, places) in enumerate(zip(word_hashes(texts), batch["places"])):
-                places = np.sort(places.values.to_numpy())
+            for at, (codes, places, common) in enumerate(zip(word_hashes(texts), batch["places"], batch["common"])):
+                places, common = np.sort(places.values.to_numpy()), np.sort(common.values.to_numpy())
+                windows = np.zeros(len(places), np.int32)
+                windows[np.searchsorted(places, common)] = np.minimum(np.diff(common, prepend=-1), before + 1)
                 padded = np.concatenate((np.zeros(before, np.uint32), codes.astype(np.uint32) | np.uint32(1), np.zeros(after, np.uint32)))
                 around = padded[places[:, None] + np.arange(before + after)]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(rolling_hashes(codes, prefix)[places].view(np.int64)),
                     batch["doc_id"].take(pa.array(np.full(len(places), at))), pa.array(places.astype(np.int32)),
-                    pa.array([row.tobytes() for row in around], pa.binary())], ["code", "doc_id", "place", "context"])
+                    pa.array(windows), pa.array([row.tobytes() for row in around], pa.binary())], ["code", "doc_id", "place", "windows", "context"])
     return contexts
 
 
 def _compare_neighbours(before: int, min_words: int, neighbours: int):
-    """Compare sorted suffixes with those just before them; pass on the first and last rows as edges."""
+    """Compare sorted suffixes with those just before them; pass on the first and last rows as edges.
+
+    Suffixes that answer for runs of words pass on hashes of those that none of the rows before holds.
+    """
+    backs, columns = np.arange(before + 1), ["doc_id", "start", "end", "copy_of", "edge", "unseen"]
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, first = None, True
         for batch in batches:
@@ -121,6 +150,8 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
             around = np.frombuffer(b"".join(rows["context"].to_pylist()), np.uint32).reshape(len(code), -1)
             # All matches of a suffix hold its place, so one row can span them; the farthest neighbour has the least id.
             start, end, other = place.copy(), place.copy(), np.full(len(code), -1)
+            unseen = backs < rows["windows"].to_numpy()[:, None]
+            unseen[:old] = False
             for back in range(1, min(neighbours, len(code) - 1) + 1):
                 later = np.flatnonzero(code[back:] == code[:-back]) + back
                 later = later[later >= old]
@@ -132,8 +163,10 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
                 start[later] = np.minimum(start[later], place[later] - left)
                 end[later] = np.maximum(end[later], place[later] + right)
                 other[later] = later - back
+                unseen[later] &= (backs > left[:, None]) | (backs < min_words - right[:, None])
             own = np.flatnonzero(other >= 0)
             yield _matches(rows, start[own], end[own], own, other[own])
+            yield _unseen(rows, around, unseen)
             if first:
                 yield _edges(rows.slice(0, neighbours))
                 first = False
@@ -143,14 +176,28 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
 
     def _matches(rows: pa.Table, start, end, own, other) -> pa.RecordBatch:
         ids = rows["doc_id"].combine_chunks()
-        edge = pa.nulls(len(own), pa.struct(list(rows.schema)))
+        edge, none = pa.nulls(len(own), pa.struct(list(rows.schema))), pa.nulls(len(own), pa.list_(pa.int64()))
         return pa.RecordBatch.from_arrays([ids.take(pa.array(own)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
-                                           ids.take(pa.array(other)), edge], ["doc_id", "start", "end", "copy_of", "edge"])
+                                           ids.take(pa.array(other)), edge, none], columns)
+
+    def _unseen(rows: pa.Table, around: np.ndarray, unseen: np.ndarray) -> pa.RecordBatch:
+        # A run that goes beyond the text ends in 0.
+        unseen = unseen & (around[:, before - backs + min_words - 1] != 0)
+        own = np.flatnonzero(unseen.any(axis=1))
+        hashes = rolling_hashes(around[own].ravel().astype(np.uint64), min_words)
+        hashes = hashes[np.arange(len(own))[:, None] * around.shape[1] + before - backs] if len(own) else np.empty((0, len(backs)), np.uint64)
+        sizes = rows["windows"].to_numpy()[own]
+        runs = np.where(unseen[own], hashes, np.uint64(0)).view(np.int64)[backs < sizes[:, None]]
+        ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+        ids, none = rows["doc_id"].combine_chunks(), pa.nulls(len(own), pa.int32())
+        return pa.RecordBatch.from_arrays([
+            ids.take(pa.array(own)), rows["place"].combine_chunks().take(pa.array(own)), none, pa.nulls(len(own), ids.type),
+            pa.nulls(len(own), pa.struct(list(rows.schema))), pa.ListArray.from_arrays(pa.array(ends), pa.array(runs))], columns)
 
     def _edges(rows: pa.Table) -> pa.RecordBatch:
         none, ids = pa.nulls(len(rows), pa.int32()), pa.nulls(len(rows), rows.schema.field("doc_id").type)
         edge = rows.combine_chunks().to_struct_array().combine_chunks()
-        return pa.RecordBatch.from_arrays([ids, none, none, ids, edge], ["doc_id", "start", "end", "copy_of", "edge"])
+        return pa.RecordBatch.from_arrays([ids, none, none, ids, edge, pa.nulls(len(rows), pa.list_(pa.int64()))], columns)
 
     return compare
 

@@ -123,9 +123,8 @@ def test_repeated_sentences_stay_in_the_first_document(spark):
     assert found[9].text.split() == (prose(1) + " " + prose(2)).split()
 
 
-def test_repeated_passages_equal_comparing_all_windows(spark):
-    passage = prose("shared", 70)
-    texts = [*ODD[:6]] + [prose(n, 30 + n) + " " + " ".join(passage.split()[n % 9:70 - n % 7]) + " " + prose(-n, 40) for n in range(30)]
+def passages_by_windows(texts):
+    """The words of each text that lie in a run of fifty words which occurred before."""
     seen, want = set(), defaultdict(set)
     for doc_id, text in enumerate(texts):
         words = (text or "").split()
@@ -133,11 +132,28 @@ def test_repeated_passages_equal_comparing_all_windows(spark):
             window = tuple(words[at:at + 50])
             want[doc_id].update(range(at, at + 50) if window in seen else ())
             seen.add(window)
+    return {doc_id: words for doc_id, words in want.items() if words}
+
+
+def found_passages(spark, texts):
     got = defaultdict(set)
     for row in sparse_suffixes.repeated_passages(documents(spark, texts)).collect():
         assert row.copy_of < row.doc_id
         got[row.doc_id].update(range(row.start, row.end))
-    assert got == {doc_id: words for doc_id, words in want.items() if words}
+    return got
+
+
+def test_repeated_passages_equal_comparing_all_windows(spark):
+    passage = prose("shared", 70)
+    texts = [*ODD[:6]] + [prose(n, 30 + n) + " " + " ".join(passage.split()[n % 9:70 - n % 7]) + " " + prose(-n, 40) for n in range(30)]
+    assert found_passages(spark, texts) == passages_by_windows(texts)
+
+
+def test_repeated_passages_are_found_behind_many_that_begin_alike(spark):
+    notice = prose("notice", 45)
+    texts = [" ".join([prose(n, 30), notice, prose(f"end {n % 60}", 10), prose(-n - 1, 30)]) for n in range(100)]
+    want = passages_by_windows(texts)
+    assert len(want) == 40 and found_passages(spark, texts) == want
 
 
 def test_secrets_lie_where_python_finds_them_and_weak_parts_need_each_other(spark):
