@@ -133,14 +133,14 @@ def _with_context(prefix: int, before: int, after: int):
 
 
 def _compare_neighbours(before: int, min_words: int, neighbours: int):
-    """Compare sorted suffixes with those just before them; pass on the first and last rows as edges.
+    """Compare sorted suffixes with those just before them; pass on the first and last rows as edges, each once.
 
     Suffixes that answer for runs of words pass on hashes of those that none of the rows before holds.
     """
     backs, columns = np.arange(before + 1), ["doc_id", "start", "end", "copy_of", "edge", "unseen"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, first = None, True
+        held, seen = None, 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -167,12 +167,12 @@ def _compare_neighbours(before: int, min_words: int, neighbours: int):
             own = np.flatnonzero(other >= 0)
             yield _matches(rows, start[own], end[own], own, other[own])
             yield _unseen(rows, around, unseen)
-            if first:
-                yield _edges(rows.slice(0, neighbours))
-                first = False
+            if seen < neighbours:
+                yield _edges(rows.slice(old, neighbours - seen))
+            seen += batch.num_rows
             held = rows.slice(max(0, len(code) - neighbours))
-        if held:
-            yield _edges(held)
+        if seen > neighbours:
+            yield _edges(held.slice(max(0, held.num_rows - (seen - neighbours))))
 
     def _matches(rows: pa.Table, start, end, own, other) -> pa.RecordBatch:
         ids = rows["doc_id"].combine_chunks()

@@ -149,6 +149,12 @@ def test_repeated_passages_equal_comparing_all_windows(spark):
     assert found_passages(spark, texts) == passages_by_windows(texts)
 
 
+def test_the_first_of_two_copies_is_not_listed(spark):
+    texts = [prose("shared", 70), prose(1) + " " + prose("shared", 70), prose("start", 40) + " " + prose(2), prose("start", 40) + " " + prose(3)]
+    found = sparse_suffixes.repeated_passages(documents(spark, texts)).collect()
+    assert [(row.doc_id, row.start, row.end, row.copy_of) for row in found] == [(1, 80, 150, 0)]
+
+
 def test_repeated_passages_are_found_behind_many_that_begin_alike(spark):
     notice = prose("notice", 45)
     texts = [" ".join([prose(n, 30), notice, prose(f"end {n % 60}", 10), prose(-n - 1, 30)]) for n in range(100)]
