@@ -23,26 +23,28 @@ def sentences(text: bytes) -> list[bytes]:
     return [part for part in map(text.__getitem__, map(slice, [0, *ends], [*ends, len(text)])) if part]
 
 
-def runs(parts: list[bytes], min_sentences: int, min_words: int) -> tuple[list[int], list[int]]:
-    """A hash and an end for the run that begins at each sentence; hash 0 where the text ends too early.
+def runs(parts: list[bytes], min_sentences: int, min_words: int) -> tuple[list[int], list[tuple[int, int]]]:
+    """Hashes and places (first sentence, end) of the shortest runs that begin or end at each sentence, in order.
 
     A run has at least ``min_sentences`` sentences and takes in more until it has ``min_words``
-    words. White space and the case of A-Z do not count.
+    words. Those that begin at a sentence and those that end with one cover every longer run
+    together, up to its last sentence. White space and the case of A-Z do not count.
     """
     words = [part.lower().split() for part in parts]
     reach = np.concatenate(([0], np.cumsum([len(row) for row in words]))).astype(np.int64)
-    ends = np.maximum(np.searchsorted(reach, reach[:-1] + min_words), np.arange(len(parts)) + min_sentences)
+    at = np.arange(len(parts) + 1)
+    ends = np.maximum(np.searchsorted(reach, reach + min_words), at + min_sentences).tolist()
+    starts = np.minimum(np.searchsorted(reach, reach - min_words, "right") - 1, at - min_sentences).tolist()
+    places = sorted({(start, end) for start, end in [*enumerate(ends), *zip(starts, at.tolist())] if 0 <= start and end <= len(parts)})
     digests = b"".join(xxhash.xxh3_64_digest(b" ".join(row)) for row in words)
-    codes = [xxhash.xxh3_64_intdigest(digests[8 * at:8 * end]) >> 1 or 1 if end <= len(parts) else 0
-             for at, end in enumerate(ends.tolist())]
-    return codes, ends.tolist()
+    return [xxhash.xxh3_64_intdigest(digests[8 * start:8 * end]) >> 1 for start, end in places], places
 
 
 def drop_repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> DataFrame:
     """Documents that lose sentences: ``doc_id``, ``n_removed``, ``first_ids`` and the remaining ``text``.
 
-    Every run of ``min_sentences`` consecutive sentences (more where they are short, see
-    :func:`runs`) is hashed and counted over all documents. Where a run occurs again, its first
+    Runs of ``min_sentences`` consecutive sentences (more where they are short, see
+    :func:`runs`) are hashed and counted over all documents. Where a run occurs again, its first
     occurrence stays, by document id and then by place, and the sentences of all others go.
     ``first_ids`` lists the documents that keep the first occurrences. Counts and first
     occurrences are aggregated before the shuffle, so a very common run is one row per task.
@@ -56,21 +58,21 @@ def drop_repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
         return pd.Series([runs(sentences(text), min_sentences, min_words)[0] for text in content], dtype=object)
 
     content = id_and_text(docs)
-    spans = content.select("doc_id", F.posexplode(codes("content")).alias("at", "code")).where("code <> 0")
+    spans = content.select("doc_id", F.posexplode(codes("content")).alias("at", "code"))
     first = spans.groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
     later = spans.join(first, "code").where(F.struct("doc_id", "at") != F.col("first"))
-    by_document = later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"),
+    by_document = later.groupBy("doc_id").agg(F.collect_set("at").alias("runs"),
                                               F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"))
 
     @F.pandas_udf("n_removed int, text binary")
-    def remaining(content: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    def remaining(content: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, begin in zip(content, starts):
+        for text, own in zip(content, repeated):
             parts = sentences(text)
-            ends = runs(parts, min_sentences, min_words)[1]
-            gone = {at for start in begin.tolist() for at in range(start, ends[start])}
+            places = runs(parts, min_sentences, min_words)[1]
+            gone = {at for run in own.tolist() for at in range(*places[run])}
             rows.append((len(gone), b"".join(part for at, part in enumerate(parts) if at not in gone)))
         return pd.DataFrame(rows, columns=["n_removed", "text"])
 
-    edited = content.join(by_document, "doc_id").select("doc_id", "first_ids", remaining("content", "starts").alias("edit"))
+    edited = content.join(by_document, "doc_id").select("doc_id", "first_ids", remaining("content", "runs").alias("edit"))
     return edited.select("doc_id", "edit.n_removed", "first_ids", F.col("edit.text").cast("string").alias("text"))

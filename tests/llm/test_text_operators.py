@@ -123,6 +123,13 @@ def test_repeated_sentences_stay_in_the_first_document(spark):
     assert found[9].text.split() == (prose(1) + " " + prose(2)).split()
 
 
+def test_repeated_sentences_go_up_to_the_last_short_one(spark):
+    words, sizes = iter(prose("uneven", 64).replace(".", "").split()), [31, 15, 4, 10, 4]
+    passage = " ".join(" ".join(next(words) for _ in range(size)) + "." for size in sizes)
+    found = sentence_spans.drop_repeated_sentences(documents(spark, [passage, passage, passage + " " + prose(1)])).collect()
+    assert {row.doc_id: (row.n_removed, row.text) for row in found} == {1: (5, ""), 2: (5, prose(1))}
+
+
 def passages_by_windows(texts):
     """The words of each text that lie in a run of fifty words which occurred before."""
     seen, want = set(), defaultdict(set)
