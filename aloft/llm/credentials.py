@@ -16,7 +16,7 @@ STRONG = {
 }
 #: Parts of a credential that mean little alone: who, with which secret, and where.
 WEAK = {
-    "identifier": r"""\b(?i:username|user|login|client_?id|account|access_?key_?id)["']?\x20?[:=]\x20?["']?[A-Za-z0-9_.@-]{3,}""",
+    "identifier": r"""(?:\b|(?<=_))(?i:username|user|login|client_?id|account|access_?key_?id)["']?\x20?[:=]\x20?["']?[A-Za-z0-9_.@-]{3,}""",
     "key": r"\b(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{32,}+",
     "endpoint": r"\b(?i:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]+(?::[0-9]+)?",
 }
@@ -54,8 +54,9 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
 
     Spans are structs with kind, start and end in characters, ordered by start and then by kind as
     listed above. ``base`` holds the matches of the ``STRONG`` patterns. ``linked`` holds ``WEAK``
-    parts that make up a credential together: a secret (a ``key`` or any base span) and an
-    identifier or endpoint that begin at most ``scope_chars`` characters apart.
+    parts that make up a credential together: a secret (a ``key``, ``assign`` or ``hex`` span) and an
+    identifier or endpoint that begin at most ``scope_chars`` characters apart. An ``access`` span
+    says who, not with which secret, so it counts as an identifier.
 
     A null or empty text has no spans. Repeated rows each give a row, rows without an id too; an
     empty table gives no rows.
@@ -78,14 +79,16 @@ def _linked(found: DataFrame, scope_chars: int) -> DataFrame:
     """
     parts = found.where(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("span")) \
         .withColumn("stretch", F.floor(F.col("span.start") / scope_chars))
-    is_secret = ~F.col("span.kind").isin("identifier", "endpoint")
+    is_secret = ~F.col("span.kind").isin("identifier", "endpoint", "access")
 
     def beside(own: DataFrame, others: DataFrame) -> DataFrame:
-        others = others.select(F.col("row").alias("other_row"), F.col("span.start").alias("other_start"), F.explode(
+        others = others.select(F.col("row").alias("other_row"), F.col("span.start").alias("other_start"),
+                               (F.col("span.kind") == "access").alias("other_access"), F.explode(
             F.sequence(F.col("stretch") - 1, F.col("stretch") + 1)).alias("other_stretch"))
         near = (F.col("row") == F.col("other_row")) & (F.col("stretch") == F.col("other_stretch")) \
-            & (F.abs(F.col("span.start") - F.col("other_start")) <= scope_chars)
+            & (F.abs(F.col("span.start") - F.col("other_start")) <= scope_chars) \
+            & ~(F.col("other_access") & F.col("other_start").between(F.col("span.start"), F.col("span.end")))  # part of the key itself
         return own.join(others, near, "left_semi").select("row", "span")
 
     secrets, complements = parts.where(is_secret), parts.where(~is_secret)
-    return beside(secrets.where("span.kind = 'key'"), complements).union(beside(complements, secrets))
+    return beside(secrets.where("span.kind = 'key'"), complements).union(beside(complements.where("span.kind <> 'access'"), secrets))

@@ -186,6 +186,15 @@ def test_secrets_lie_where_python_finds_them_and_weak_parts_need_each_other(spar
     assert linked == {11: ["identifier", "key"], 15: ["endpoint", "key"]}
 
 
+def test_access_identifiers_support_the_secret_key_beside_them(spark):
+    # All credentials are made up for the test.
+    access, key = "AKIA" + "B2" * 8, "Ab1+" * 10
+    texts = [f"aws_access_key_id = {access}\naws_secret_access_key = {key}", f"{access}\n{key}", f"aws_access_key_id = {access}", access + "C3" * 10,
+             f"aws_access_key_id = some.name\naws_secret_access_key = {key}"]
+    found = {row.doc_id: [span.kind for span in row.linked] for row in credentials.find_secrets(documents(spark, texts)).collect()}
+    assert found == {0: ["identifier", "key"], 1: ["key"], 2: [], 3: [], 4: ["identifier", "key"]}
+
+
 def plain_measures(text):
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text or ""), [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
     places = defaultdict(list)
