@@ -17,6 +17,12 @@ DIMENSIONS = 16
 SAMPLE_ROWS = 2000
 #: A text in two known languages gives each a half or somewhat less; below this, no language stands out.
 REJECT_BELOW = 0.35
+#: A bucket is common in a language that gives it this share of its subwords, a quarter of an even share.
+COMMON_SHARE = 1 / (4 * BUCKETS)
+#: With each of four languages left out in turn, nearly all its texts have fewer common subwords, and those of the others more.
+LEAST_COMMON = 0.9
+#: So many rows must be held back to tell how few common subwords a text in a known language can have.
+LEAST_HELD = 20
 UNDETERMINED = "und"
 BLOCK = 1 << 20
 #: Signs, digits and white space part words; letters of ASCII and all other bytes stay.
@@ -43,16 +49,25 @@ def subwords(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table`` holds each bucket's contribution to each language: its embedding times the output layer."""
+    """``table`` holds each bucket's contribution to each language: its embedding times the output layer.
+
+    ``common`` marks the buckets that are common in any of the languages; a text in one of them,
+    or in several, has at least the share ``least_common`` of its subwords there.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
     bias: np.ndarray
     temperature: float
+    common: np.ndarray
+    least_common: float
 
     def probabilities(self, shares: np.ndarray) -> np.ndarray:
         return _softmax((shares @ self.table + self.bias) / self.temperature)
 
+    def is_foreign(self, shares: np.ndarray) -> bool:
+        return bool(shares @ self.common < self.least_common)
+
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=-1, keepdims=True))
@@ -64,7 +79,8 @@ def fit(shares: np.ndarray, labels: list[str], steps: int = 2000, batch: int = 3
     """Train by stochastic gradient descent on rows of :func:`subwords` and their languages.
 
     Every fifth row is held back to calibrate: the temperature that makes their true languages
-    likeliest divides all scores, so that a probability can be read as one.
+    likeliest divides all scores, so that a probability can be read as one. They also lower
+    ``least_common`` where few rows to learn from leave common subwords out.
     """
     languages = tuple(sorted(set(labels)))
     truth = np.searchsorted(languages, labels)
@@ -85,13 +101,18 @@ def fit(shares: np.ndarray, labels: list[str], steps: int = 2000, batch: int = 3
         output -= 0.05 * pace * (hidden.T @ error)
         bias -= 0.01 * pace * error.sum(axis=0)
         embeddings -= pace * back
-    model = LanguageModel(languages, embeddings @ output, bias, 1.0)
+    common = np.any([shares[train[truth[train] == at]].mean(axis=0) > COMMON_SHARE for at in np.unique(truth[train])], axis=0)
+    least_common = 0.0
+    if held.sum() >= LEAST_HELD:
+        low, middle = np.quantile(shares[held] @ common, [0.01, 0.5])
+        least_common = min(LEAST_COMMON, 2 * low - middle)
+    model = LanguageModel(languages, embeddings @ output, bias, 1.0, common, least_common)
     if not held.any():
         return model
     scores = shares[held] @ model.table + bias
     loss = {t: -np.log(_softmax(scores / t)[np.arange(held.sum()), truth[held]] + 1e-12).mean()
             for t in np.geomspace(0.5, 10, 31)}
-    return LanguageModel(languages, model.table, bias, min(loss, key=loss.get))
+    return LanguageModel(languages, model.table, bias, min(loss, key=loss.get), common, least_common)
 
 
 def train(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel | None:
@@ -121,7 +142,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, reject_below: float =
 
     ``score`` is the calibrated probability of the language. A text that is null or has no letter
     is ``und`` with score 0. ``rejected`` marks texts whose best language is less likely than
-    ``reject_below``, and all that are ``und``; without a model that is every text. Repeated rows
+    ``reject_below`` or whose subwords are too rare in all known languages, and all that are ``und``; without a model that is every text. Repeated rows
     and rows without an id are judged like any other; an empty table gives no rows.
     """
     return docs.select("doc_id", verdict(model, reject_below)(F.col("text").cast("binary")).alias("verdict")) \
@@ -139,7 +160,7 @@ def verdict(model: LanguageModel | None, reject_below: float = REJECT_BELOW):
                 rows.append((UNDETERMINED, 0.0, True))
                 continue
             chances = model.probabilities(shares)
-            rows.append((model.languages[chances.argmax()], float(chances.max()), bool(chances.max() < reject_below)))
+            rows.append((model.languages[chances.argmax()], float(chances.max()), bool(chances.max() < reject_below) or model.is_foreign(shares)))
         return pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
 
     return judge

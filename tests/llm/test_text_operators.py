@@ -236,6 +236,16 @@ def test_quality_and_language_models_hold_on_unseen_rows(spark):
     assert language.train(docs.limit(0)) is None
 
 
+def test_a_text_in_an_unknown_language_is_rejected_and_a_mixed_one_is_not(spark):
+    spoken = {"en": "the thing with that", "fr": "être après où ça", "de": "und die schönen über"}
+    texts = {lang: [" ".join(words.split()[(n + k * k) % 4] for k in range(9)) for n in range(100)] for lang, words in spoken.items()}
+    for known in (["en"], ["en", "fr"]):
+        learnt = language.train(spark.createDataFrame([(n * 10 + at, text, lang) for at, lang in enumerate(known)
+                                                       for n, text in enumerate(texts[lang])], "doc_id int, text string, lang string"))
+        found = language.identify(documents(spark, [texts["de"][0], texts["en"][0], " ".join(texts[lang][1] for lang in known)]), learnt)
+        assert {row.doc_id: row.rejected for row in found.collect()} == {0: True, 1: False, 2: False}
+
+
 def test_tokens_equal_tiktoken_and_decode_to_the_text(spark):
     tokens = vocabulary()
     reference = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, special_tokens={},
