@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # A JSON integer, or text holding only an integer with optional surrounding white space.
 INTEGER_TEXT = r"^\s*-?[0-9]+\s*$"
 
 STRICT_JSON = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
 
-# Device times outside this range (years 1 to 9999) cannot become timestamps.
+# Device times from the start of year 1 to before that of year 10000 can become timestamps.
 MIN_EPOCH_S = -62135596800.0
-MAX_EPOCH_S = 253402300799.0
+END_EPOCH_S = 253402300800.0
 
 
 def integer_id(text: Column) -> Column:
@@ -29,14 +30,21 @@ def finite_or_null(x: Column) -> Column:
     return F.when(is_finite(x), x)
 
 
-def one_json_object(value: Column) -> Column:
-    """True for text that is one JSON object and nothing else.
+def with_json_object(messages: DataFrame, fields: StructType, name: str) -> DataFrame:
+    """Add ``name``: the ``fields`` of ``value`` if that is one whole JSON object, else null.
 
-    The text is read as the first element of an array, so anything behind the object breaks
-    the array or adds an element. Single quotes are not JSON; numbers may be NaN or infinite.
+    The value is read as the first element of an array that ends in an element with the value's
+    own hash. Only if nothing but white space stands around the object does that element come back as
+    the second one, so a single pass both checks the text and reads it. Single quotes are not
+    JSON; numbers may be NaN or infinite. A field of the wrong type is null.
     """
-    read = F.from_json(F.concat(F.lit("["), value, F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON)
-    return F.coalesce(F.ltrim(value).startswith("{") & (F.size(read) == 2), F.lit(False))
+    own = F.xxhash64("value").cast("string")
+    text = F.concat(F.lit("["), "value", F.lit(',{"_hash":"'), own, F.lit('"}]'))
+    read = F.from_json(text, ArrayType(StructType([*fields.fields, StructField("_hash", StringType())])), STRICT_JSON)
+    # Behind a generator, a filter on a field does not read the text again.
+    parsed = messages.withColumn("_read", F.explode(F.array(read)))
+    whole = (F.size("_read") == 2) & (F.get("_read", F.lit(1))["_hash"] == own)
+    return parsed.withColumn(name, F.when(whole, F.get("_read", F.lit(0)))).drop("_read")
 
 
 def epoch_to_timestamp(epoch_s: Column) -> Column:
@@ -45,7 +53,7 @@ def epoch_to_timestamp(epoch_s: Column) -> Column:
     The double is taken at its shortest decimal form (what the device sent), so
     1780301976.779544 becomes .779544 and not the binary neighbour one microsecond below.
     """
-    inside = F.when((epoch_s >= F.lit(MIN_EPOCH_S)) & (epoch_s <= F.lit(MAX_EPOCH_S)), epoch_s)
+    inside = F.when((epoch_s >= F.lit(MIN_EPOCH_S)) & (epoch_s < F.lit(END_EPOCH_S)), epoch_s)
     return F.timestamp_micros(F.floor(inside.cast("decimal(38,9)") * F.lit(1000000)).cast("long"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aloft import schemas
-from aloft.functions.columns import STRICT_JSON, finite_or_null, integer_id, one_json_object
+from aloft.functions.columns import finite_or_null, integer_id, with_json_object
 
 ALERT_COLUMNS = ["partition", "offset", "alert_time", "device_id", "latitude", "longitude"]
 
@@ -24,10 +24,8 @@ def encode_alerts(alerts: DataFrame, keys=("window_start", "device_id")) -> Data
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """One row per alert message whose value is a JSON object with an integer (or integer-text) device_id."""
-    j = F.from_json(F.col("value"), schemas.ALERT_JSON,
-                    {**STRICT_JSON, "columnNameOfCorruptRecord": schemas.CORRUPT})
-    parsed = messages.filter(one_json_object(F.col("value"))).select(
-        "partition", "offset", F.col("timestamp").alias("alert_time"), j.alias("j"))
+    parsed = with_json_object(messages.select("partition", "offset", F.col("timestamp").alias("alert_time"), "value"),
+                              schemas.ALERT_JSON, "j")
     dev = integer_id(F.col("j.device_id"))
     return (parsed.filter(dev.isNotNull())
             .select("partition", "offset", "alert_time", dev.alias("device_id"),

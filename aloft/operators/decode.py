@@ -10,12 +10,11 @@ keys (including large diagnostic blobs) are skipped by the parser.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aloft import schemas
-from aloft.functions.columns import (STRICT_JSON, epoch_to_timestamp, finite_or_null, integer_id, is_finite,
-                                     one_json_object)
+from aloft.functions.columns import epoch_to_timestamp, finite_or_null, integer_id, is_finite, with_json_object
 
 READING_COLUMNS = ["partition", "offset", "arrival_time", "device_id", "epoch_s", "event_time", "latitude",
                    "longitude", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed"]
@@ -24,27 +23,14 @@ CONTENT_COLUMNS = ["device_id", "epoch_s", "barometric_reading", "latitude", "lo
                    "gyrometer_y", "wind_speed"]
 
 
-def _malformed(value: Column, parsed: Column) -> Column:
-    """True unless the value is one JSON object.
-
-    A value parsed without complaint whose first closing brace is its last sign has nothing
-    behind the object; only others are read a second time.
-    """
-    plain = parsed.isNotNull() & parsed[schemas.CORRUPT].isNull() & F.ltrim(value).startswith("{") \
-        & (F.instr(value, "}") == F.length(F.rtrim(value)))
-    return F.when(F.coalesce(plain, F.lit(False)), F.lit(False)).otherwise(~one_json_object(value))
-
-
 def parse_telemetry(messages: DataFrame) -> DataFrame:
     """Parse every message once and attach its typed fields and its reject reason (null when accepted)."""
-    j = F.from_json(F.col("value"), schemas.TELEMETRY_JSON,
-                    {**STRICT_JSON, "columnNameOfCorruptRecord": schemas.CORRUPT})
-    parsed = messages.select("partition", "offset", F.col("timestamp").alias("arrival_time"), "value",
-                             j.alias("j"))
+    parsed = with_json_object(messages.select("partition", "offset", F.col("timestamp").alias("arrival_time"), "value"),
+                              schemas.TELEMETRY_JSON, "j")
     dev = integer_id(F.col("j.device_id"))
     ts = F.col("j.TimeStamp")
     baro = F.col("j.barometric_reading")
-    reason = (F.when(_malformed(F.col("value"), F.col("j")), F.lit("malformed"))
+    reason = (F.when(F.col("j").isNull(), F.lit("malformed"))
               .when(dev.isNull(), F.lit("bad_device_id"))
               .when(~is_finite(ts), F.lit("bad_time"))
               .when(~is_finite(baro), F.lit("bad_reading")))

@@ -16,11 +16,12 @@ series order (time, then barometer, then the other fields, nulls first):
   and compared with the context readings by root mean square error.
 * ``malfunctioning``: scored and rmse < max_rmse.
 
-Nothing gathers a series into one row or one task. Positions come from
-``aloft.operators.ordinal.positioned`` (sub-buckets of ``split_s`` seconds), and
-every other quantity is an aggregate over the numbered rows joined with a small
-per-series table on (series, sub-bucket). The numbered rows are shuffled once;
-the three passes below reuse that exchange and add only partial aggregates.
+Nothing gathers a series into one row or one task, and few readings are ordered.
+One aggregate summarises every series. Only the readings of candidates go further:
+they are split into sub-buckets of ``split_s`` seconds, whose counts tell which of
+them holds the middle sample. That sub-bucket and the trough context are put in
+order, nothing else; every other quantity is an aggregate over the candidates'
+readings, joined with a small per-series table on (series, sub-bucket).
 """
 
 from __future__ import annotations
@@ -28,20 +29,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aloft.functions.template import (first_grid_index_above, grid_offset, last_grid_index_within,
                                       resampled_value, template_value)
-from aloft.operators.ordinal import BUCKET, explode_range, positioned
+from aloft.operators.ordinal import BUCKET, explode_range
 from aloft.params import DEFAULT, DetectorParams
 
 FIELDS = ["epoch_s", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed", "latitude", "longitude"]
+TRACE = ["epoch_s", "barometric_reading", "latitude", "longitude"]
 
 
-def series_order() -> list[Column]:
+def series_order(fields: Sequence[str] = FIELDS) -> list[Column]:
     """Series order: time, then barometer, then the other fields, nulls first."""
-    return [F.col(c).asc_nulls_first() for c in FIELDS]
+    return [F.col(c).asc_nulls_first() for c in fields]
 
 
 def _t() -> Column:
@@ -56,103 +58,66 @@ class Detector:
     """All detector stages for the series of ``readings`` grouped by ``keys``.
 
     ``readings`` needs the key columns, ``epoch_s`` and ``barometric_reading``
-    (finite); missing sensor columns are taken as null. Methods return lazy
-    DataFrames built from shared stages. By default the numbered rows are
-    persisted (memory, then disk), so the passes read the input once; pass
-    ``keep=None`` to recompute them instead.
+    (finite). ``fields`` are the columns to carry, in the order that breaks ties of
+    time; those that ``readings`` lacks are null. Pass ``FIELDS`` to get all sensors in
+    :meth:`context`. Methods return lazy DataFrames built from shared stages. By default
+    these columns of the readings, and those of the candidates once more by sub-bucket, are
+    persisted (memory, then disk), so the input is read once; pass ``keep=None`` to
+    read it again instead.
     """
 
     def __init__(self, readings: DataFrame, keys: Sequence[str], params: DetectorParams = DEFAULT,
-                 keep: StorageLevel | None = StorageLevel.MEMORY_AND_DISK, keep_tables: bool = False):
-        self.keys = list(keys)
-        self.p = params
-        cols = [F.col(c) if c in readings.columns else F.lit(None).cast("double").alias(c) for c in FIELDS]
-        base = readings.select(*[F.col(k) for k in self.keys], *cols)
-        bucket_aggs = [
-            F.min("barometric_reading").alias("_bmin"),
-            F.max("barometric_reading").alias("_bmax"),
-            F.sum("barometric_reading").alias("_bsum"),
-            F.sum(_b() * _b()).alias("_bsq"),
-            F.count_if(_b() < 390).alias("_n390"),
-            F.count_if(_b() < 380).alias("_n380"),
-            F.count_if(_b() < 0).alias("_n0"),
-            F.min("latitude").alias("_lat"),
-            F.min("longitude").alias("_lon"),
-            F.min("epoch_s").alias("_tmin"),
-            F.max("epoch_s").alias("_tmax"),
-        ]
-        bucket = F.floor(_t() / F.lit(float(params.split_s)))
-        self.keep = keep
-        self.keep_tables = keep_tables
-        self.rows, buckets, self._ranked = positioned(base, self.keys, series_order(), bucket, "pos", bucket_aggs, keep)
-        self.buckets = buckets.persist(keep) if keep is not None else buckets
+                 keep: StorageLevel | None = StorageLevel.MEMORY_AND_DISK, fields: Sequence[str] = TRACE):
+        self.keys, self.p, self.keep, self.fields = list(keys), params, keep, list(fields)
+        cols = [F.col(c) if c in readings.columns else F.lit(None).cast("double").alias(c) for c in self.fields]
+        self._kept: list[DataFrame] = []
         self._cache: dict[str, DataFrame] = {}
+        self.readings = self._keep(readings.select(*[F.col(k) for k in self.keys], *cols))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if self.keep is not None:
+            self._kept.append(df.persist(self.keep))
+        return df
 
     def _once(self, name, build):
-        """Build a per-series table once; it is small, so it is kept when the rows are kept."""
+        """Build a shared table once."""
         if name not in self._cache:
-            df = build()
-            if self.keep is not None and self.keep_tables:
-                df = df.persist(self.keep)
-            self._cache[name] = df
+            self._cache[name] = build()
         return self._cache[name]
 
     def release(self) -> None:
         """Drop every table this detector persisted."""
-        for df in [*self._cache.values(), self.buckets, self._ranked]:
-            df.unpersist()
-
-    def _onto_rows(self, facts: DataFrame, *spans: tuple[Column, Column]) -> DataFrame:
-        """Join per-series ``facts`` onto the rows through (series, sub-bucket).
-
-        Each span (lo, hi) is over the facts' columns; only sub-buckets that can
-        hold times in one of the spans are joined, so only those rows go further.
-        """
-        kb = self.buckets.select(*self.keys, BUCKET, "_tmin", "_tmax").join(facts, self.keys)
-        if spans:
-            keep = None
-            for lo, hi in spans:
-                cond = (F.col("_tmax") > lo) & (F.col("_tmin") < hi)
-                keep = cond if keep is None else (keep | cond)
-            kb = kb.filter(keep)
-        return self.rows.join(kb.drop("_tmin", "_tmax"), [*self.keys, BUCKET])
+        while self._kept:
+            self._kept.pop().unpersist()
 
     # ---- per-series tables -------------------------------------------------
 
     def stats(self) -> DataFrame:
         """keys, n_readings, min/max/sum/sum of squares of readings, latitude, longitude, first_s, last_s."""
-        return self._once("stats", lambda: self.buckets.groupBy(*self.keys).agg(
-            F.sum("_count").cast("int").alias("n_readings"),
-            F.min("_bmin").alias("min_reading"),
-            F.max("_bmax").alias("max_reading"),
-            F.sum("_bsum").alias("sum_reading"),
-            F.sum("_bsq").alias("sumsq_reading"),
-            F.sum("_n390").cast("int").alias("n_below_390"),
-            F.sum("_n380").cast("int").alias("n_below_380"),
-            F.sum("_n0").cast("int").alias("n_below_0"),
-            F.min("_lat").alias("latitude"),
-            F.min("_lon").alias("longitude"),
-            F.min("_tmin").alias("first_s"),
-            F.max("_tmax").alias("last_s"),
+        return self._once("stats", lambda: self.readings.groupBy(*self.keys).agg(
+            F.count(F.lit(1)).cast("int").alias("n_readings"),
+            F.min(_b()).alias("min_reading"),
+            F.max(_b()).alias("max_reading"),
+            F.sum(_b()).alias("sum_reading"),
+            F.sum(_b() * _b()).alias("sumsq_reading"),
+            F.count_if(_b() < 390).cast("int").alias("n_below_390"),
+            F.count_if(_b() < 380).cast("int").alias("n_below_380"),
+            F.count_if(_b() < 0).cast("int").alias("n_below_0"),
+            F.min("latitude").alias("latitude"),
+            F.min("longitude").alias("longitude"),
+            F.min(_t()).alias("first_s"),
+            F.max(_t()).alias("last_s"),
         ))
 
-    def pass1(self) -> DataFrame:
-        """keys, n_ties, trough_s (earliest time at the minimum) and mid_s (time at position n div 2)."""
-        def build():
-            facts = self.stats().select(*self.keys, "n_readings", "min_reading")
-            rows = self._onto_rows(facts)
-            at_min = _b() == F.col("min_reading")
-            return rows.groupBy(*self.keys).agg(
-                F.count_if(at_min).cast("int").alias("n_ties"),
-                F.min(F.when(at_min, _t())).alias("trough_s"),
-                F.max(F.when(F.col("pos") == F.floor(F.col("n_readings") / 2), _t())).alias("mid_s"),
-            )
-        return self._once("pass1", build)
-
     def trough(self) -> DataFrame:
-        """keys, trough_s, min_reading, n_ties for every series."""
-        return (self.stats().select(*self.keys, "min_reading")
-                .join(self.pass1().select(*self.keys, "trough_s", "n_ties"), self.keys))
+        """keys, trough_s (earliest time at the minimum), min_reading, n_ties for every series.
+
+        Readings are first counted per height, so no series has to be matched with its minimum.
+        """
+        heights = self.readings.groupBy(*self.keys, "barometric_reading").agg(
+            F.count(F.lit(1)).cast("int").alias("n_ties"), F.min(_t()).alias("trough_s"))
+        lowest = F.min(F.struct(_b().alias("min_reading"), "n_ties", "trough_s"))
+        return heights.groupBy(*self.keys).agg(lowest.alias("_low")).select(*self.keys, "_low.trough_s", "_low.min_reading", "_low.n_ties")
 
     def candidates(self) -> DataFrame:
         """Series whose lowest reading lies in [candidate_floor, candidate_ceiling]."""
@@ -160,44 +125,89 @@ class Detector:
         return (self.stats().filter((m >= F.lit(self.p.candidate_floor)) & (m <= F.lit(self.p.candidate_ceiling)))
                 .select(*self.keys, "n_readings", "min_reading"))
 
-    def _single(self) -> DataFrame:
-        """Candidates with exactly one reading at the minimum: keys, trough_s, mid_s."""
-        return self._once("single", lambda: self.candidates().select(*self.keys).join(
-            self.pass1().filter(F.col("n_ties") == 1).select(*self.keys, "trough_s", "mid_s"), self.keys))
-
-    def pass2(self, facts: DataFrame) -> DataFrame:
-        """For the series in ``facts`` (keys, trough_s, mid_s): L near the middle sample and the trough context.
+    def _rows(self) -> DataFrame:
+        """The candidates' readings with their sub-bucket and their series' size and minimum, placed by sub-bucket."""
+        return self._once("rows", lambda: self._keep(self._by_bucket(self.candidates())))
+
+    def _by_bucket(self, series: DataFrame) -> DataFrame:
+        bucket = F.floor(_t() / F.lit(float(self.p.split_s)))
+        return (self.readings.join(series.select(*self.keys, "n_readings", "min_reading"), self.keys)
+                .withColumn(BUCKET, bucket).repartition(*self.keys, BUCKET))
+
+    def _counted(self, rows: DataFrame) -> DataFrame:
+        """Per sub-bucket: its readings, how many of the series stand before them, and the series' trough."""
+        own, at_min = Window.partitionBy(*self.keys), _b() == F.col("min_reading")
+        counts = rows.groupBy(*self.keys, BUCKET).agg(
+            F.count(F.lit(1)).alias("_count"), F.min(_t()).alias("_tmin"), F.max(_t()).alias("_tmax"),
+            F.max("n_readings").alias("n_readings"), F.count_if(at_min).alias("_ties"), F.min(F.when(at_min, _t())).alias("_first"))
+        return (counts.withColumn("_before", F.sum("_count").over(own.orderBy(BUCKET)) - F.col("_count"))
+                .withColumn("n_ties", F.sum("_ties").over(own).cast("int"))
+                .withColumn("trough_s", F.min("_first").over(own)).drop("_ties", "_first"))
+
+    def _buckets(self) -> DataFrame:
+        return self._once("buckets", lambda: self._keep(self._counted(self._rows())))
+
+    def _middle(self, rows: DataFrame, buckets: DataFrame) -> DataFrame:
+        """keys, n_ties, trough_s and mid_s, the time at position n div 2: only the sub-bucket that holds it is put in order."""
+        place = F.floor(F.col("n_readings") / 2) - F.col("_before")
+        holds = buckets.filter((place >= 0) & (place < F.col("_count"))).select(*self.keys, BUCKET, place.alias("_place"), "n_ties", "trough_s")
+        number = F.row_number().over(Window.partitionBy(*self.keys, BUCKET).orderBy("epoch_s"))
+        return (rows.select(*self.keys, BUCKET, "epoch_s").join(holds, [*self.keys, BUCKET]).withColumn("_number", number)
+                .filter(F.col("_number") == F.col("_place") + 1).select(*self.keys, "n_ties", "trough_s", F.col("epoch_s").alias("mid_s")))
+
+    def _middles(self) -> DataFrame:
+        return self._once("middles", lambda: self._middle(self._rows(), self._buckets()))
+
+    def _onto_rows(self, rows: DataFrame, buckets: DataFrame, facts: DataFrame, *spans: tuple[Column, Column]) -> DataFrame:
+        """Join per-series ``facts`` onto the rows through (series, sub-bucket).
 
-        Returns keys, n_points (L), s, ctx_min_t, ctx_max_t, ctx_first (position of the first context reading).
+        Each span (lo, hi) is over the facts' columns; only sub-buckets that can
+        hold times in one of the spans are joined, so only those rows go further.
+        """
+        near = None
+        for lo, hi in spans:
+            cond = (F.col("_tmax") > lo) & (F.col("_tmin") < hi)
+            near = cond if near is None else (near | cond)
+        wanted = buckets.select(*self.keys, BUCKET, "_tmin", "_tmax", "_before").join(facts, self.keys).filter(near)
+        return rows.select(*self.keys, BUCKET, *self.fields).join(wanted, [*self.keys, BUCKET])
+
+    def density(self, facts: DataFrame) -> DataFrame:
+        """For the candidates in ``facts`` (keys, trough_s, mid_s): L near the middle sample and the trough context.
+
+        Returns the columns of ``facts``, n_points (L), s, ctx_min_t, ctx_max_t, ctx_first (position of the first
+        context reading) and first_before (the readings before its sub-bucket).
         """
         r = F.lit(self.p.radius_s)
         t0, tm = F.col("trough_s"), F.col("mid_s")
-        rows = self._onto_rows(facts, (tm - r, tm + r), (t0 - r, t0 + r))
+        rows = self._onto_rows(self._rows(), self._buckets(), facts, (tm - r, tm + r), (t0 - r, t0 + r))
         near_mid = (_t() > tm - r) & (_t() < tm + r)
         in_ctx = (_t() > t0 - r) & (_t() < t0 + r)
-        return rows.filter(near_mid | in_ctx).groupBy(*self.keys).agg(
+        # Of the sub-buckets that begin before the context, only one reaches into it.
+        skipped = (_t() <= t0 - r) & (F.col("_tmax") > t0 - r)
+        return rows.filter(near_mid | in_ctx | skipped).groupBy(*self.keys).agg(
+            F.max("trough_s").alias("trough_s"), F.max("mid_s").alias("mid_s"),
             F.count_if(near_mid).cast("int").alias("n_points"),
             F.count_if(in_ctx).cast("int").alias("s"),
             F.min(F.when(in_ctx, _t())).alias("ctx_min_t"),
             F.max(F.when(in_ctx, _t())).alias("ctx_max_t"),
-            F.min(F.when(in_ctx, F.col("pos"))).alias("ctx_first"),
-        )
+            F.min(F.when(in_ctx, F.col("_before"))).alias("first_before"),
+            F.count_if(skipped).alias("_skipped"),
+        ).withColumn("ctx_first", F.col("first_before") + F.col("_skipped")).drop("_skipped")
 
     def midpoint_density(self) -> DataFrame:
         """keys, mid_s, n_points for every series."""
-        facts = self.pass1().select(*self.keys, F.col("mid_s"), F.col("mid_s").alias("trough_s"))
-        r = F.lit(self.p.radius_s)
-        rows = self._onto_rows(facts, (F.col("mid_s") - r, F.col("mid_s") + r))
-        near = (_t() > F.col("mid_s") - r) & (_t() < F.col("mid_s") + r)
-        return rows.filter(near).groupBy(*self.keys).agg(
+        rows = self._keep(self._by_bucket(self.stats()))
+        buckets = self._counted(rows)
+        mid, r = self._middle(rows, buckets).select(*self.keys, "mid_s"), F.lit(self.p.radius_s)
+        span = F.col("mid_s") - r, F.col("mid_s") + r
+        return self._onto_rows(rows, buckets, mid, span).filter((_t() > span[0]) & (_t() < span[1])).groupBy(*self.keys).agg(
             F.max("mid_s").alias("mid_s"), F.count(F.lit(1)).cast("int").alias("n_points"))
 
     def clip_bounds(self) -> DataFrame:
         """Single-minimum candidates with t0, L, s, lo, hi, the first kept grid index and K."""
         def build():
             p = self.p
-            single = self._single()
-            framed = single.join(self.pass2(single), self.keys)
+            framed = self.density(self._middles().filter("n_ties = 1").select(*self.keys, "trough_s", "mid_s"))
             L = F.col("n_points")
             framed = (framed.withColumn("lo", F.col("ctx_min_t") - F.col("trough_s"))
                       .withColumn("hi", F.col("ctx_max_t") - F.col("trough_s")))
@@ -207,23 +217,26 @@ class Detector:
                                 F.greatest(F.col("j_last") - F.col("j_first") + 1, F.lit(0)).cast("int")))
         return self._once("clip", build)
 
+    def _context_rows(self, series: DataFrame) -> DataFrame:
+        """The context readings of ``series`` with their facts and their position i, put in order within sub-buckets."""
+        r, t0 = F.lit(self.p.radius_s), F.col("trough_s")
+        rows = self._onto_rows(self._rows(), self._buckets(), series, (t0 - r, t0 + r)).filter((_t() > t0 - r) & (_t() < t0 + r))
+        number = F.row_number().over(Window.partitionBy(*self.keys, BUCKET).orderBy(*series_order(self.fields))) - 1
+        # The first sub-bucket may begin before the context; in all others every reading before is in it.
+        earlier = F.when(F.col("_before") > F.col("first_before"), F.col("_before") - F.col("ctx_first")).otherwise(F.lit(0))
+        return rows.withColumn("i", (earlier + number).cast("int"))
+
     # ---- row outputs -----------------------------------------------------------
 
     def context(self) -> DataFrame:
-        """Readings strictly within radius of the trough of single-minimum candidates, with i and offset_s."""
-        r = F.lit(self.p.radius_s)
-        facts = self.clip_bounds().select(*self.keys, "trough_s", "ctx_first")
-        t0 = F.col("trough_s")
-        rows = self._onto_rows(facts, (t0 - r, t0 + r))
-        return (rows.filter((_t() > t0 - r) & (_t() < t0 + r))
-                .select(*self.keys, (F.col("pos") - F.col("ctx_first")).cast("int").alias("i"),
-                        (_t() - t0).alias("offset_s"), "epoch_s", "barometric_reading", "gyrometer_x",
-                        "gyrometer_y", "wind_speed"))
+        """Readings strictly within radius of the trough of single-minimum candidates, with i, offset_s and ``fields``."""
+        series = self.clip_bounds().select(*self.keys, "trough_s", "ctx_first", "first_before")
+        sensors = [c for c in self.fields if c not in ("latitude", "longitude")]
+        return self._context_rows(series).select(*self.keys, "i", (_t() - F.col("trough_s")).alias("offset_s"), *sensors)
 
     def template(self) -> DataFrame:
         """The dip template of every candidate: one row per grid point j = 0 .. L-1."""
-        cands = self.candidates().select(*self.keys).join(self.pass1().select(*self.keys, "mid_s"), self.keys)
-        dens = self.pass2(cands.withColumn("trough_s", F.col("mid_s"))).select(*self.keys, "n_points")
+        dens = self.density(self._middles().select(*self.keys, "trough_s", "mid_s")).select(*self.keys, "n_points")
         pts = explode_range(dens, F.col("n_points"), "j", spread_keys=self.keys)
         g = grid_offset(F.col("j"), F.col("n_points"), self.p)
         return pts.select(*self.keys, F.col("j").cast("int").alias("j"), g.alias("offset_s"),
@@ -241,16 +254,10 @@ class Detector:
     def resampled(self) -> DataFrame:
         """For scored series (K >= 2): each context reading i with the template value stretched to it."""
         def build():
-            r = F.lit(self.p.radius_s)
-            facts = (self.clip_bounds().filter(F.col("k_kept") >= 2)
-                     .select(*self.keys, "trough_s", "ctx_first", "s", "n_points", "j_first", "k_kept"))
-            t0 = F.col("trough_s")
-            rows = self._onto_rows(facts, (t0 - r, t0 + r))
-            i = F.col("pos") - F.col("ctx_first")
-            expected = resampled_value(i, F.col("s"), F.col("k_kept"), F.col("j_first"), F.col("n_points"), self.p)
-            return (rows.filter((_t() > t0 - r) & (_t() < t0 + r))
-                    .select(*self.keys, i.cast("int").alias("i"), _b().alias("observed"),
-                            expected.alias("expected"), "s"))
+            scored = (self.clip_bounds().filter(F.col("k_kept") >= 2)
+                      .select(*self.keys, "trough_s", "ctx_first", "first_before", "s", "n_points", "j_first", "k_kept"))
+            expected = resampled_value(F.col("i"), F.col("s"), F.col("k_kept"), F.col("j_first"), F.col("n_points"), self.p)
+            return self._context_rows(scored).select(*self.keys, "i", _b().alias("observed"), expected.alias("expected"), "s")
         return self._once("resampled", build)
 
     def rmse(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aloft.operators import alerts as alert_ops
 from aloft.operators import episodes, fleet
+from aloft.operators.detector import FIELDS
 from aloft.plans import telemetry
 from aloft.session import run_dir
 from aloft.sources import status_table
@@ -101,7 +102,7 @@ def publish_to_topic(messages: DataFrame, brokers: str, topic: str) -> None:
 def malfunction_context(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Store the readings near each malfunction's trough, partitioned by date, and read them back."""
     target = target or f"{run_dir(spark, 'malfunction_context')}/context"
-    det = telemetry.detector(spark, tables)
+    det = telemetry.detector(spark, tables, fields=FIELDS)
     flagged = det.status().filter("malfunctioning").select("window_start", "device_id", "rmse")
     rows = det.context().join(flagged, ["window_start", "device_id"])
     rows = rows.select("window_start", "device_id", "i", "offset_s", "epoch_s", "barometric_reading", "gyrometer_x",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aloft.functions.columns import window_start
 from aloft.operators import decode, episodes, series
 from aloft.operators import messages as messages_ops
-from aloft.operators.detector import Detector
+from aloft.operators.detector import FIELDS, TRACE, Detector
 from aloft.params import DEFAULT, DetectorParams
 from aloft.sources.tables import read_table
 
@@ -26,8 +26,8 @@ def readings(spark: SparkSession, tables: str) -> DataFrame:
     return series.with_window(decode.decode_telemetry(messages(spark, tables)))
 
 
-def detector(spark: SparkSession, tables: str, params: DetectorParams = DEFAULT) -> Detector:
-    return Detector(readings(spark, tables), KEYS, params)
+def detector(spark: SparkSession, tables: str, params: DetectorParams = DEFAULT, fields=TRACE) -> Detector:
+    return Detector(readings(spark, tables), KEYS, params, fields=fields)
 
 
 def status_of(readings_df: DataFrame, params: DetectorParams = DEFAULT, keys=KEYS) -> DataFrame:
@@ -87,7 +87,7 @@ def locate_trough(spark: SparkSession, tables: str) -> DataFrame:
 
 def trough_context(spark: SparkSession, tables: str) -> DataFrame:
     """Readings within ten seconds of the trough of each single-minimum candidate."""
-    return detector(spark, tables).context()
+    return detector(spark, tables, fields=FIELDS).context()
 
 
 def midpoint_density(spark: SparkSession, tables: str) -> DataFrame:

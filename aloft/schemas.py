@@ -15,7 +15,6 @@ MESSAGE = T.StructType([
 
 # Fields of a telemetry message value. The id is read as text so that both a JSON
 # integer and a string holding one survive parsing; numbers are read as doubles.
-CORRUPT = "_corrupt"
 TELEMETRY_JSON = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("latitude", T.DoubleType()),
@@ -25,14 +24,12 @@ TELEMETRY_JSON = T.StructType([
     T.StructField("gyrometer_x", T.DoubleType()),
     T.StructField("gyrometer_y", T.DoubleType()),
     T.StructField("wind_speed", T.DoubleType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 ALERT_JSON = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
-    T.StructField(CORRUPT, T.StringType()),
 ])
 
 # Sensor columns carried by every reading, in series (struct) order after the time.

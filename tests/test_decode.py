@@ -72,20 +72,26 @@ def test_only_one_object_counts_and_every_finite_time(spark):
     # Made-up messages: text behind the object, a second object, a wrong type, single quotes inside.
     good = '{"device_id": 7, ' + GOOD + '}'
     cases = [(good + " x", "malformed"), (good + good, "malformed"), (good + ", " + good, "malformed"), (good + "]", "malformed"),
-             (" " + good + "\n", None), ('{"TimeStamp": "abc"}', "bad_device_id"), ("{}", "bad_device_id"),
+             (" " + good + "\n", None), ("\n" + good, None), ("\t\r\n " + good + "\t", None), ("\f" + good, "malformed"),
+             (good + ",{}] junk", "malformed"), (good + ',{"_hash":"1"}] junk', "malformed"), ("null", "malformed"),
+             ('{"TimeStamp": "abc"}', "bad_device_id"), ("{}", "bad_device_id"),
              ('{"device_id": 7, "diag": {"a": {}}, ' + GOOD + '}', None), ('{"device_id": 7, "diag": {"a": 1}, ' + GOOD + '} x', "malformed"),
-             (good.replace("1780300800.25", "1780300800250"), None), (good.replace("1780300800.25", "1e300"), None)]
+             (good.replace("1780300800.25", "1780300800250"), None), (good.replace("1780300800.25", "1e300"), None),
+             (good.replace("1780300800.25", "253402300799.5"), None), (good.replace("1780300800.25", "253402300800"), None)]
     rows = [(0, i, T0, None, value) for i, (value, _) in enumerate(cases)]
     msgs = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
     assert {r.offset: r.reason for r in decode.parse_telemetry(msgs).collect()} == {i: reason for i, (_, reason) in enumerate(cases)}
     readings = {r.offset: r for r in decode.decode_telemetry(msgs).collect()}
-    assert readings[9].event_time is None and readings[9].epoch_s == 1780300800250.0
+    late = {r.epoch_s: r.event_time for r in readings.values()}
+    assert late[1780300800250.0] is None and late[1e300] is None and late[253402300800.0] is None
+    assert late[253402300799.5] == dt.datetime(9999, 12, 31, 23, 59, 59, 500000)
     status = telemetry.status_of(series.with_window(decode.decode_telemetry(msgs))).collect()
-    assert sum(r.n_readings for r in status) == 4
+    assert sum(r.n_readings for r in status) == sum(reason is None for _, reason in cases)
 
 
 def test_alerts_are_strict_json(spark):
-    values = ['{"device_id": 5}', "{'device_id': 5}", '{"device_id": 5} x', '{"device_id": "6"}']  # made up
+    values = ['{"device_id": 5}', "{'device_id': 5}", '{"device_id": 5} x', '{"device_id": "6"}', '\n\t{"device_id": 7}\r\n',
+              '{"device_id": 8},{}] x', "[]", "", None]  # made up
     msgs = spark.createDataFrame([(0, i, T0, None, value) for i, value in enumerate(values)],
                                  "partition INT, offset BIGINT, timestamp TIMESTAMP, key STRING, value STRING")
-    assert [r.device_id for r in alerts.decode_alerts(msgs).orderBy("offset").collect()] == [5, 6]
+    assert [r.device_id for r in alerts.decode_alerts(msgs).orderBy("offset").collect()] == [5, 6, 7]
