@@ -17,12 +17,13 @@ from aloft.plans import telemetry
 from aloft.session import run_dir
 from aloft.sources import status_table
 from aloft.sources.archive import archive_rows, read_windows, replace_windows
+from aloft.sources.folders import VersionedTable, path_exists
 from aloft.sources.tables import table_path
 
 
 def read_status_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Every row of the stored status table, addressed by name, with its declared schema."""
-    return status_table.read_status_parquet(spark, table_path(tables, "fleet_status"))
+    return status_table.status_parquet(spark, table_path(tables, "fleet_status")).read()
 
 
 def map_layers(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,25 +55,23 @@ def status_changes(spark: SparkSession, tables: str) -> DataFrame:
 def latest_status(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Replace the status table with the drones of the latest minute, and read it back."""
     target = target or f"{run_dir(spark, 'latest_status')}/fleet_status"
-    snapshot = newest_status(spark, tables).select(*fleet.SNAPSHOT)
-    status_table.replace_status_parquet(snapshot, target)
-    return status_table.read_status_parquet(spark, target)
+    snapshot, table = newest_status(spark, tables).select(*fleet.SNAPSHOT), status_table.status_parquet(spark, target)
+    table.replace(status_table.as_stored(snapshot))
+    return table.read()
 
 
 def merge_device_status(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Upsert each drone's latest status into the status table, keeping quiet drones.
 
     Without ``target`` the stored status table is first copied to a run folder,
-    which then plays the deployed table. The merged rows are checkpointed (which
-    cuts their lineage to the table) before the table is replaced in place.
+    which then plays the deployed table. The merged rows become its next version.
     """
+    table = VersionedTable(spark, target or f"{run_dir(spark, 'merge_device_status')}/fleet_status")
     if target is None:
-        target = f"{run_dir(spark, 'merge_device_status')}/fleet_status"
-        read_status_snapshot(spark, tables).write.parquet(target)
-    existing = spark.read.parquet(target)
-    merged = fleet.merge_status(existing, newest_status(spark, tables, per_drone=True)).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+        table.replace(read_status_snapshot(spark, tables))
+    existing = table.read() if path_exists(spark, table.path) else read_status_snapshot(spark, tables).limit(0)
+    table.replace(fleet.merge_status(existing, newest_status(spark, tables, per_drone=True)))
+    return table.read()
 
 
 def archive_malfunctions(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -93,12 +92,6 @@ def publish_crash_alerts(spark: SparkSession, tables: str, target: str | None =
     return spark.read.parquet(target).select("key", "value")
 
 
-def publish_to_topic(messages: DataFrame, brokers: str, topic: str) -> None:
-    """Write key/value messages to a topic from the executors (needs the Kafka connector)."""
-    (messages.write.format("kafka").option("kafka.bootstrap.servers", brokers)
-     .option("topic", topic).save())
-
-
 def malfunction_context(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Store the readings near each malfunction's trough, partitioned by date, and read them back."""
     target = target or f"{run_dir(spark, 'malfunction_context')}/context"

@@ -95,7 +95,7 @@ def merge_backfill_readings(spark: SparkSession, tables: str, out: str | None =
              .withColumn("partition", F.lit(None).cast("int")).withColumn("offset", F.lit(None).cast("long"))
              .withColumn("arrival_time", F.lit(None).cast("timestamp")))
     fresh = jobs.with_landing_columns(fresh, "recorder")
-    jobs.append_new_readings(spark, fresh, f"{out}/readings")
+    jobs.append_new_readings(fresh, f"{out}/readings")
     return spark.read.parquet(f"{out}/readings").select(
         "device_id", "epoch_s", "event_time", "latitude", "longitude", "barometric_reading", "gyrometer_x",
         "gyrometer_y", "wind_speed", "event_date", "event_hour", "partition", "offset", "arrival_time", "source")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aloft.operators import series
+from aloft.sources.folders import path_exists, subfolders
 
 ARCHIVE_ARRAYS = ["TimeStamp", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed"]
 
@@ -20,24 +21,21 @@ def by_date(df: DataFrame, time_key: str = "window_start") -> DataFrame:
     return df.withColumn("date", F.to_date(F.timestamp_seconds(F.col(time_key))))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
-
-
 def replace_windows(rows: DataFrame, windows: DataFrame, path: str, time_key: str = "window_start") -> None:
     """Replace the given ``windows`` of the table at ``path`` by ``rows``; other windows stay.
 
-    The table is partitioned by date and window. A window that had rows and has none any more
-    gets one row of nulls, which :func:`read_windows` leaves out: partitions are only ever
-    overwritten, never removed.
+    The table is partitioned by date and window, so the folder names of the dates at hand say which of
+    the windows it holds: no stored row is read. Those get a row of nulls too, which
+    :func:`read_windows` leaves out, so that one that had rows and has none any more is overwritten.
     """
     spark, rows = rows.sparkSession, by_date(rows, time_key)
-    if path_exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path).select(time_key).distinct()
-        emptied = stored.join(windows.select(time_key).distinct(), time_key, "left_semi") \
-            .join(rows.select(time_key).distinct(), time_key, "left_anti").checkpoint()
-        rows = rows.unionByName(by_date(emptied, time_key), allowMissingColumns=True)
+    # One number per window, however many drones were in it.
+    wanted = by_date(windows.select(time_key).distinct(), time_key).collect()
+    held = {date: set(subfolders(spark, f"{path}/date={date}")) for date in {row["date"] for row in wanted}}
+    again = [(row[time_key],) for row in wanted if f"{time_key}={row[time_key]}" in held[row["date"]]]
+    if again:
+        emptied = by_date(spark.createDataFrame(again, f"{time_key} long"), time_key)
+        rows = rows.unionByName(emptied, allowMissingColumns=True)
     (rows.hint("rebalance", "date", time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", time_key).parquet(path))
 

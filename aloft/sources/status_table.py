@@ -1,7 +1,7 @@
 """The fleet status table that the dashboard reads: read it, replace it, merge into it.
 
 In production the table lives in a relational database and is reached over
-JDBC; Parquet folders are supported the same way for storage without a database.
+JDBC; without a database it is a versioned Parquet table.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aloft import schemas
+from aloft.sources.folders import VersionedTable
 
 
 def read_status_jdbc(spark: SparkSession, url: str, table: str, properties: dict,
@@ -39,15 +40,11 @@ def replace_status_jdbc(status: DataFrame, url: str, table: str, properties: dic
     return True
 
 
-def read_status_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a status table stored as Parquet with its declared schema (split by file and row group)."""
-    return spark.read.schema(schemas.FLEET_STATUS).parquet(path)
+def status_parquet(spark: SparkSession, path: str) -> VersionedTable:
+    """The status table stored as Parquet, with its declared schema."""
+    return VersionedTable(spark, path, schemas.FLEET_STATUS)
 
 
-def replace_status_parquet(status: DataFrame, path: str) -> bool:
-    """Replace a Parquet status table with ``status``; nothing is written when it is empty."""
-    if status.isEmpty():
-        return False
-    status.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FLEET_STATUS.fields]) \
-        .write.mode("overwrite").parquet(path)
-    return True
+def as_stored(status: DataFrame) -> DataFrame:
+    """The columns of the status table, with their declared types."""
+    return status.select(*[F.col(f.name).cast(f.dataType) for f in schemas.FLEET_STATUS.fields])

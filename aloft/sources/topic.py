@@ -1,4 +1,4 @@
-"""Topic readers: the telemetry and alert topics as message DataFrames.
+"""Topics: the telemetry and alert topics as message DataFrames.
 
 Both return ``partition, offset, timestamp, key, value`` with ``key`` and ``value``
 as text, whether the source is a message broker or stored files.
@@ -44,3 +44,9 @@ def read_topic(spark: SparkSession, brokers: str, topic: str, options: dict | No
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     return _as_messages(reader.load())
+
+
+def publish_to_topic(messages: DataFrame, brokers: str, topic: str) -> None:
+    """Write key/value messages to a topic from the executors (needs the Kafka connector)."""
+    (messages.write.format("kafka").option("kafka.bootstrap.servers", brokers)
+     .option("topic", topic).save())

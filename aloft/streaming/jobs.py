@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,8 @@ from aloft.operators.detector import FIELDS, Detector
 from aloft.operators.messages import on_time
 from aloft.params import DEFAULT, DetectorParams
 from aloft.sources import status_table
-from aloft.sources.archive import path_exists, write_archive
+from aloft.sources.archive import write_archive
+from aloft.sources.folders import path_exists, read_partitions
 
 STATUS_COLUMNS = ["latitude", "longitude", "n_readings", "min_reading", "rmse", "malfunctioning", "crashed"]
 
@@ -38,16 +39,14 @@ def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
      .partitionBy(*by).parquet(path))
 
 
-def _touched_windows(spark: SparkSession, path: str, landed: DataFrame, key: str) -> DataFrame | None:
-    """All readings landed at ``path`` in the windows that ``landed`` touches; none if it is empty.
+def _touched(path: str, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
+    """All rows stored at ``path`` in the partitions that ``fresh`` touches.
 
-    The range of windows is a filter on the partition column, so only folders within it are read.
+    Their names are collected, a few minutes or hours for each batch, and only their folders are
+    opened. So a batch takes as long after a year of landed readings as on the first day.
     """
-    first, last = landed.agg(F.min(key), F.max(key)).first()
-    if first is None:
-        return None
-    within = spark.read.parquet(path).filter(F.col(key).between(first, last)).withColumn(key, F.col(key).cast("long"))
-    return within.join(landed.select(key).distinct(), key, "left_semi")
+    wanted = [tuple(row) for row in fresh.select(*by).distinct().collect()]
+    return read_partitions(fresh.sparkSession, path, fresh.schema, list(by), wanted)
 
 
 # ---- the fleet monitor ------------------------------------------------------------
@@ -63,8 +62,8 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     touched is scored again from all its landed readings, and its status, crash
     alerts and malfunction traces replace that minute's partitions in
     ``out/status``, ``out/alerts`` and ``out/archive``. Finally the status table
-    ``out/fleet_status`` is replaced with the drones of the latest minute. Empty
-    batches write nothing. A late reading joins the minute it arrives in.
+    ``out/fleet_status`` gets a new version with the drones of the latest minute, unless
+    the batch only revised earlier ones. Empty batches write nothing. A late reading joins the minute it arrives in.
 
     ``trigger`` defaults to ``{"processingTime": "60 seconds"}``; tests pass
     ``{"availableNow": True}``. With ``clock="event"`` a reading joins the minute
@@ -72,10 +71,9 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     ``alert_sink`` also gets each batch's alert messages and ``status_sink`` each new
     status table, for a topic and a database; a replayed batch hands them over again.
     """
-    keys = ["batch_start", "device_id"]
+    keys, table = ["batch_start", "device_id"], status_table.status_parquet(messages.sparkSession, f"{out}/fleet_status")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = decode.parse_telemetry(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if parsed.isEmpty():
@@ -87,8 +85,8 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
                       .withColumn("batch_start", ts_window_start(clock_col, params.window_s))
                       .withColumn("batch_id", F.lit(batch_id)))
             _overwrite_partitions(landed, f"{out}/readings", ["batch_start", "batch_id"])
-            minutes = _touched_windows(spark, f"{out}/readings", landed, "batch_start")
-            if minutes is None:
+            minutes = _touched(f"{out}/readings", landed.filter("batch_start IS NOT NULL"), ["batch_start"])
+            if minutes.isEmpty():
                 return
             det = Detector(minutes, keys, params)
             status = det.status().select(*keys, *STATUS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
@@ -100,13 +98,9 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
             if alert_sink:
                 alert_sink(alerts)
             write_archive(status, minutes, f"{out}/archive", keys)
-            # The newest minute of all is this batch's newest or a later one.
             newest = status.agg(F.max("batch_start")).first()[0]
-            recent = (spark.read.parquet(f"{out}/status").filter(F.col("batch_start") >= newest)
-                      .withColumn("batch_start", F.col("batch_start").cast("long")))
-            snapshot = fleet.latest_status(recent, "batch_start")
-            status_table.replace_status_parquet(snapshot, f"{out}/fleet_status")
-            if status_sink:
+            snapshot = fleet.latest_status(status, "batch_start")
+            if table.replace(status_table.as_stored(snapshot), newest) and status_sink:
                 status_sink(snapshot)
             status.unpersist()
             det.release()
@@ -119,6 +113,26 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
 
 # ---- message counts ---------------------------------------------------------------------
 
+def count_batches(messages: DataFrame, report: Callable[[str], None] = print, width_s: int = 10,
+                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Report how many messages each micro-batch brought, and when they arrived.
+
+    The numbers are observed while the messages pass, so nothing is grouped and no state is kept.
+    Every message counts, malformed and repeated ones included.
+    """
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        batch.observe(seen, F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")) \
+            .write.format("noop").mode("overwrite").save()
+        counted = seen.get
+        report(f"batch {batch_id}: {counted['n']} messages" + (f", {counted['first']} to {counted['last']}" if counted["n"] else ""))
+
+    writer = messages.writeStream.foreachBatch(process)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": f"{width_s} seconds"})).start()
+
+
 def message_counts(messages: DataFrame, width_s: int = 10,
                    checkpoint: str | None = None, sink: str = "console",
                    trigger: dict | None = None) -> StreamingQuery:
@@ -161,8 +175,8 @@ def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: Dete
             .withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _overwrite_partitions(landed, f"{out}/readings", ["window_start", "batch_id"])
-            windows = _touched_windows(batch.sparkSession, f"{out}/readings", landed, "window_start")
-            if windows is not None:
+            windows = _touched(f"{out}/readings", landed, ["window_start"])
+            if not windows.isEmpty():
                 det = Detector(windows, keys, params)
                 _overwrite_partitions(det.status().select(*keys, *STATUS_COLUMNS), f"{out}/status", ["window_start"])
                 det.release()
@@ -233,17 +247,6 @@ def device_last_seen(messages: DataFrame, table: str, checkpoint: str, buckets:
 LANDED = [*decode.READING_COLUMNS, "event_date", "event_hour", "source"]
 
 
-def _touched_hours(spark: SparkSession, table: str, fresh: DataFrame) -> DataFrame:
-    """The landed readings in the hours that ``fresh`` touches; folders outside its range of dates are not read."""
-    first, last = fresh.agg(F.min("event_date"), F.max("event_date")).first()
-    inside = F.col("event_date").isNull() if first is None else \
-        F.col("event_date").isNull() | F.col("event_date").between(F.lit(first), F.lit(last))
-    stored = spark.read.schema(fresh.schema).parquet(table).filter(inside).select(*LANDED)
-    hours = fresh.select(F.col("event_date").alias("_date"), F.col("event_hour").alias("_hour")).distinct()
-    return stored.join(hours, stored["event_date"].eqNullSafe(F.col("_date"))
-                       & stored["event_hour"].eqNullSafe(F.col("_hour")), "left_semi")
-
-
 def land_readings(messages: DataFrame, table: str, quarantine: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Land decoded, deduplicated readings in ``table``, partitioned by event date and hour.
@@ -254,18 +257,15 @@ def land_readings(messages: DataFrame, table: str, quarantine: str, checkpoint:
     Rejects go to ``quarantine`` partitioned by batch.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         parsed = decode.parse_telemetry(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if parsed.isEmpty():
                 return
             _overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
                                   quarantine, ["batch_id"])
-            fresh = live = with_landing_columns(decode.accepted(parsed), "live")
-            others = fresh.limit(0)
-            if path_exists(spark, table):
-                stored = _touched_hours(spark, table, fresh)
-                live, others = live.unionByName(stored.filter("source = 'live'")), stored.filter("source <> 'live'")
+            fresh = with_landing_columns(decode.accepted(parsed), "live")
+            stored = _touched(table, fresh, ["event_date", "event_hour"])
+            live, others = fresh.unionByName(stored.filter("source = 'live'")), stored.filter("source <> 'live'")
             live = with_landing_columns(decode.dedup_telemetry(live).drop("n_copies"), "live")
             merged = live.unionByName(others).checkpoint()
             _overwrite_partitions(merged, table, ["event_date", "event_hour"])
@@ -283,12 +283,11 @@ def with_landing_columns(readings: DataFrame, source: str) -> DataFrame:
             .select(*LANDED))
 
 
-def append_new_readings(spark: SparkSession, fresh: DataFrame, table: str) -> None:
+def append_new_readings(fresh: DataFrame, table: str) -> None:
     """Append the rows of ``fresh`` whose drone and device time the landed table does not hold yet."""
-    if path_exists(spark, table):
-        existing = _touched_hours(spark, table, fresh)
-        same = (fresh["device_id"] == existing["device_id"]) & (fresh["epoch_s"] == existing["epoch_s"])
-        fresh = fresh.join(existing, same, "left_anti").checkpoint()
+    existing = _touched(table, fresh, ["event_date", "event_hour"])
+    same = (fresh["device_id"] == existing["device_id"]) & (fresh["epoch_s"] == existing["epoch_s"])
+    fresh = fresh.join(existing, same, "left_anti").checkpoint()
     if not fresh.isEmpty():
         (fresh.hint("rebalance", "event_date", "event_hour").write.mode("append")
          .partitionBy("event_date", "event_hour").parquet(table))

@@ -9,6 +9,7 @@ from aloft.functions.columns import ts_window_start
 from aloft.operators import decode
 from aloft.operators.detector import Detector
 from aloft.plans import alerts, streams, telemetry
+from aloft.sources import folders
 from aloft.sources.archive import read_windows, replace_windows
 from aloft.sources.tables import stream_table
 from aloft.streaming import jobs
@@ -44,7 +45,9 @@ def test_monitor_fleet_equals_batch_by_arrival_minute(spark, sf01, tmp_path):
     r = telemetry.decode_telemetry(spark, sf01).withColumn("batch_start", ts_window_start(F.col("arrival_time"), 60))
     want = Detector(r, ["batch_start", "device_id"]).status()
     assert got == _rows(want)
-    assert spark.read.parquet(f"{tmp_path}/fleet_status").count() > 0
+    newest = want.agg(F.max("batch_start")).first()[0]
+    table = folders.VersionedTable(spark, f"{tmp_path}/fleet_status")
+    assert table.version()[1] == newest and table.read().count() == want.filter(F.col("batch_start") == newest).count()
 
 
 def test_merge_backfill_is_idempotent(spark, sf01, tmp_path):
@@ -59,7 +62,7 @@ def test_merge_backfill_is_idempotent(spark, sf01, tmp_path):
         .withColumn("offset", F.lit(None).cast("long")).withColumn("arrival_time", F.lit(None).cast("timestamp")),
         "recorder")
     before = once.count()
-    jobs.append_new_readings(spark, fresh, f"{tmp_path}/readings")
+    jobs.append_new_readings(fresh, f"{tmp_path}/readings")
     assert spark.read.parquet(f"{tmp_path}/readings").count() == before
 
 
@@ -135,3 +138,51 @@ def test_message_counts_stream_equals_batch(spark, sf01, tmp_path):
     q.awaitTermination()
     got = sorted(map(tuple, spark.sql("SELECT window_start, n FROM message_counts").collect()))
     assert got == sorted(map(tuple, telemetry.message_counts(spark, sf01).collect()))
+
+
+def test_a_batch_opens_only_the_partitions_it_touches(spark, tmp_path):
+    path, schema = f"{tmp_path}/readings", "batch_start bigint, batch_id int, x double"
+    past = spark.createDataFrame([(60 * minute, 1, float(minute)) for minute in range(200)], schema)
+    past.coalesce(1).write.partitionBy("batch_start", "batch_id").parquet(path)
+    fresh = spark.createDataFrame([(120, 2, 0.5), (120, 2, 0.7), (60 * 500, 2, 0.9)], schema)
+    touched = jobs._touched(path, fresh, ["batch_start"])
+    assert [tuple(row) for row in touched.collect()] == [(120, 1, 2.0)]
+    assert {file.split("/")[-3] for file in touched.inputFiles()} == {"batch_start=120"}
+    assert jobs._touched(path, fresh.limit(0), ["batch_start"]).count() == 0
+
+
+def test_replacing_one_window_reads_no_other(spark, tmp_path):
+    rows = spark.createDataFrame([(86_400 * day + 60, 1, 0.5) for day in range(3)], "window_start bigint, device_id bigint, x double")
+    replace_windows(rows, rows, f"{tmp_path}/a")
+    # Whatever else lies in the archive cannot be read as Parquet any more.
+    for window in (60, 2 * 86_400 + 60):
+        for file in tmp_path.glob(f"a/*/window_start={window}/*.parquet"):
+            file.write_bytes(b"broken")
+            (file.parent / f".{file.name}.crc").unlink(missing_ok=True)
+    one = rows.filter("window_start = 86460")
+    replace_windows(one.withColumn("x", F.lit(0.7)), one, f"{tmp_path}/a")
+    stored = folders.read_partitions(spark, f"{tmp_path}/a", rows.schema, ["date", "window_start"], [("1970-01-02", 86460)])
+    assert [tuple(row) for row in stored.filter("device_id IS NOT NULL").collect()] == [(86460, 1, 0.7)]
+
+
+@pytest.mark.parametrize("step", ["write", "name"])
+def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch, step):
+    table = folders.VersionedTable(spark, f"{tmp_path}/status")
+    one, two = (spark.createDataFrame([(n,)], "device_id bigint") for n in (1, 2))
+    assert table.replace(one, 60) and not table.replace(two, 30) and not table.replace(one.limit(0), 90)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        if step == "write":
+            patch.setattr("pyspark.sql.readwriter.DataFrameWriter.parquet", stopped)
+        else:
+            patch.setattr(folders.VersionedTable, "_name", stopped)
+        table.replace(two, 90)
+    other = folders.VersionedTable(spark, f"{tmp_path}/status")
+    assert [row.device_id for row in other.read().collect()] == [1]
+    for n in range(3, 8):
+        assert other.replace(spark.createDataFrame([(n,)], "device_id bigint"), 90)
+        assert [row.device_id for row in table.read().collect()] == [n]
+    assert len([name for name in folders.subfolders(spark, table.path) if name != "_versions"]) <= 4
