@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aloft import schemas
@@ -63,31 +63,36 @@ def consumer_lag(commits: DataFrame, bounds: DataFrame) -> DataFrame:
                     (F.col("end_offset") - F.col("next_offset")).alias("lag")))
 
 
-def next_alerts(alerts: DataFrame, positions: DataFrame, offsets_per_bucket: int = 1024) -> DataFrame:
-    """For each group, its first pending alert by (alert_time, partition, offset).
+def next_alerts(alerts: DataFrame, positions: DataFrame, n: int = 1, offsets_per_bucket: int = 1024, fan: int = 32) -> DataFrame:
+    """For each group, its first ``n`` pending alerts by (alert_time, partition, offset), numbered by ``rank``.
 
     An alert is pending when its offset is at or past the group's position on its
-    partition. Alerts are summarised per offset range (earliest alert of each
-    range). A running minimum from the end of the partition gives each group the
-    earliest alert of all ranges past its own, as one row; raw alerts are read only
-    from the range that holds its position.
+    partition. Each range of offsets is summarised by its ``n`` earliest alerts, and each
+    ``fan`` summaries by one more, up to the whole partition. All ranges past a position are
+    then covered by a few summaries of each level, and raw alerts are read only from the range
+    that holds it. So a group costs the same however far it is behind.
     """
     order = F.struct("alert_time", "partition", "offset", "device_id", "latitude", "longitude")
-    bucket = F.floor(F.col("offset") / F.lit(offsets_per_bucket))
-    a = alerts.select("partition", "offset", bucket.alias("_bucket"), order.alias("_first"))
-    summary = a.groupBy("partition", "_bucket").agg(F.min("_first").alias("_first"))
-    pos = positions.select("group_id", "partition", F.col("next_offset").alias("_next"),
-                           F.floor(F.col("next_offset") / F.lit(offsets_per_bucket)).alias("_bucket"))
-    further = Window.partitionBy("partition").orderBy(F.desc("_bucket")).rangeBetween(Window.unboundedPreceding, -1)
-    past = (summary.unionByName(pos.drop("_next"), allowMissingColumns=True)
-            .withColumn("_first", F.min("_first").over(further))
-            .filter(F.col("group_id").isNotNull() & F.col("_first").isNotNull())
-            .select("group_id", "_first"))
-    inside = (pos.join(a, ["partition", "_bucket"])
-              .filter(F.col("offset") >= F.col("_next"))
-              .select("group_id", "_first"))
-    best = past.unionByName(inside).groupBy("group_id").agg(F.min("_first").alias("_a"))
-    return best.select("group_id", *[F.col(f"_a.{c}").alias(c) for c in ALERT_COLUMNS])
+    own = alerts.select("partition", "offset", F.floor(F.col("offset") / offsets_per_bucket).alias("_block"), order.alias("_alert"))
+
+    def earliest(found: Column) -> Column:
+        return F.slice(F.array_sort(found), 1, n).alias("_first")
+
+    level, size, last = own.groupBy("partition", "_block").agg(earliest(F.collect_list("_alert"))), 1, own.agg(F.max("_block")).first()[0] or 0
+    positions = positions.select("group_id", "partition", F.greatest("next_offset", F.lit(0)).alias("_next"))
+    bucket = F.floor(F.col("_next") / offsets_per_bucket)
+    pending = (positions.withColumn("_block", bucket).join(own, ["partition", "_block"])
+               .filter(F.col("offset") >= F.col("_next")).select("group_id", "_alert"))
+    while size <= last:
+        # Blocks of this level from the first that lies past the position, up to where one of the next level begins.
+        start = F.floor((bucket + size) / size)
+        end = F.ceil(start / fan) * fan
+        past = positions.filter(start < end).select("group_id", "partition", F.explode(F.sequence(start, end - 1)).alias("_block"))
+        pending = pending.unionByName(past.join(level, ["partition", "_block"]).select("group_id", F.explode("_first").alias("_alert")))
+        level = level.groupBy("partition", F.floor(F.col("_block") / fan).alias("_block")).agg(earliest(F.flatten(F.collect_list("_first"))))
+        size *= fan
+    rank = F.row_number().over(Window.partitionBy("group_id").orderBy("_alert")).alias("rank")
+    return pending.select("group_id", rank, "_alert.*").filter(F.col("rank") <= n).select("group_id", "rank", *ALERT_COLUMNS)
 
 
 def missed_alerts(wanted: DataFrame, sent: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aloft import schemas
 from aloft.functions.columns import finite_or_null, is_finite
@@ -11,9 +12,19 @@ from aloft.functions.columns import finite_or_null, is_finite
 SAMPLE_COLUMNS = ["device_id", "TimeStamp", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed"]
 
 
-def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the home-location file (CSV with a header) with a declared schema and an explicit id column."""
-    return spark.read.schema(schemas.DEVICE_LOCATIONS).option("header", "true").csv(path)
+def read_locations_csv(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read the home-location file (CSV with a header): its rows, and the lines that cannot be read.
+
+    The columns are ``device_id``, ``latitude`` and ``longitude``. A line with another number of
+    fields, or with one that is no number, is broken: it comes back as ``line``, whole, with
+    as much of its ``device_id`` as could be read.
+    """
+    schema = StructType([*schemas.DEVICE_LOCATIONS, StructField("line", StringType())])
+    lines = spark.read.options(header=True, columnNameOfCorruptRecord="line", ignoreLeadingWhiteSpace=True,
+                               ignoreTrailingWhiteSpace=True).schema(schema).csv(path)
+    # Only fields that are asked for are checked, so the generator asks for all of them.
+    lines = lines.select(F.inline(F.array(F.struct("*"))))
+    return lines.filter("line IS NULL").drop("line"), lines.filter("line IS NOT NULL").select("device_id", "line")
 
 
 def clean_locations(locations: DataFrame) -> DataFrame:

@@ -26,9 +26,14 @@ def consumer_lag(spark: SparkSession, tables: str) -> DataFrame:
 
 def next_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """For each operator portal, the oldest crash alert it has not handled yet."""
+    return alert_queue(spark, tables, 1).drop("rank")
+
+
+def alert_queue(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """For each operator portal, the ``n`` oldest crash alerts it has not handled yet, in their order."""
     log = read_table(spark, tables, "alert_log")
     positions = ops.group_positions(read_table(spark, tables, "alert_commits"), log)
-    return ops.next_alerts(ops.decode_alerts(log), positions)
+    return ops.next_alerts(ops.decode_alerts(log), positions, n)
 
 
 def missed_crash_alerts(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,13 @@ def read_locations(spark: SparkSession, tables: str) -> DataFrame:
     return ops.clean_locations(read_table(spark, tables, "device_locations"))
 
 
+def load_locations(spark: SparkSession, csv: str, quarantine: str) -> DataFrame:
+    """The same lookup from the file of home locations; lines that cannot be read are added to ``quarantine``."""
+    rows, broken = ops.read_locations_csv(spark, csv)
+    broken.write.mode("append").parquet(quarantine)
+    return ops.clean_locations(rows)
+
+
 def attach_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Every flight-recorder sample with its drone's home coordinates."""
     return ops.attach_locations(read_table(spark, tables, "recorder_samples"), read_locations(spark, tables))

@@ -90,8 +90,8 @@ def statement(name: str) -> str:
     if name == "monitor_fleet":
         body = _status_over(_read("accepted_readings") + ",\n" + _read("monitor_fleet_readings"), "by_arrival")
         return ("SELECT window_start AS batch_start, * EXCLUDE (window_start) FROM (\n" + body + ")\n")
-    if name == "next_alerts":
-        return _after("alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read("next_alerts"))
+    if name in ("next_alerts", "alert_queue"):
+        return _after("alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read(name))
     if name == "missed_crash_alerts":
         return _after("status AS (\n" + device_status() + "), alerts AS (\n" + _read("read_crash_alerts") + "\n)", _read(name))
     if name == "drone_service_record":
@@ -116,7 +116,7 @@ def statement(name: str) -> str:
 
 def names() -> list[str]:
     return ["device_status", "backfill_status", "on_time_status", "sliding_malfunctions", "telemetry_rejects",
-            "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "land_readings",
+            "reject_summary", "late_window_revisions", "monitor_fleet", "next_alerts", "alert_queue", "land_readings",
             "resume_alerts", "malfunction_context", "merge_backfill_readings", "rescore_archive",
             "missed_crash_alerts", "drone_service_record",
             *ON_STEPS, *ON_READINGS, *ON_STATUS, *ON_TABLES]

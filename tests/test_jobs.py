@@ -2,11 +2,14 @@
 
 import collections
 import math
+import random
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aloft.operators import alerts as alert_ops
+from aloft.operators import backfill as backfill_ops
 from aloft.operators import decode
 from aloft.plans import alerts, archive, backfill, fleet, reports, telemetry
 
@@ -33,6 +36,37 @@ def test_next_alerts_brute_force(spark, sf01):
     assert got == {g: (pd.Timestamp(a), p, o) for g, (a, p, o) in want.items()}
 
 
+@pytest.mark.parametrize("n", [1, 3, 50])
+def test_first_pending_alerts_of_groups_far_behind(spark, n):
+    random.seed(8)
+    log = [(part, offset, random.randrange(300), offset % 7, None, None) for part in range(3) for offset in range(0, 400, part + 1)]
+    log += random.sample(log, 20)
+    groups = [(f"g{at}", part, random.choice([0, -1, 3, 64, 127, 390, 500])) for at in range(12) for part in range(3)]
+    alert_log = spark.createDataFrame(log, "partition int, offset bigint, alert_time int, device_id bigint, latitude double, longitude double")
+    positions = spark.createDataFrame(groups, "group_id string, partition int, next_offset bigint")
+    want = set()
+    for group in {row[0] for row in groups}:
+        own = {part: offset for name, part, offset in groups if name == group}
+        pending = sorted((time, part, offset) for part, offset, time, *_ in log if offset >= own[part])
+        want.update((group, rank, *alert) for rank, alert in enumerate(pending[:n], 1))
+    found = alert_ops.next_alerts(alert_log, positions, n, offsets_per_bucket=4, fan=3)
+    assert {(row.group_id, row.rank, row.alert_time, row.partition, row.offset) for row in found.collect()} == want
+    assert alert_ops.next_alerts(alert_log.limit(0), positions, n).count() == 0
+
+
+def test_broken_lines_of_the_location_file_are_set_aside(spark, tmp_path):
+    # Made-up lines: too short, too long, no number, and an unclosed quote.
+    lines = ["device_id,latitude,longitude", "1,40.5,-74.0", "2,40.5", "3,40.5,-74.0,9", "4,north,-74.0", "5,,", ' 6 , 40.5 , -74 ', '7,"40.5,-74.0', "x,1,2"]
+    (tmp_path / "homes.csv").write_text("\n".join(lines) + "\n")
+    rows, broken = backfill_ops.read_locations_csv(spark, str(tmp_path / "homes.csv"))
+    assert sorted(map(tuple, rows.collect())) == [(1, 40.5, -74.0), (5, None, None), (6, 40.5, -74.0)]
+    assert sorted(row.line for row in broken.collect()) == sorted(lines[at] for at in (2, 3, 4, 7, 8))
+    assert rows.count() == 3 and broken.count() == 5
+    homes = backfill.load_locations(spark, str(tmp_path / "homes.csv"), str(tmp_path / "broken"))
+    assert {row.device_id: row.valid for row in homes.collect()} == {1: True, 5: False, 6: True}
+    assert spark.read.parquet(str(tmp_path / "broken")).count() == 5
+
+
 def test_sampling_rate_brute_force(spark, sf01):
     ser = {(r.window_start, r.device_id): [x.epoch_s for x in r.readings]
            for r in telemetry.device_series(spark, sf01).collect()}
