@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aloft.operators import series
-from aloft.sources.folders import path_exists, subfolders
+from aloft.sources.folders import overwrite_partitions, path_exists, subfolders
 
 ARCHIVE_ARRAYS = ["TimeStamp", "barometric_reading", "gyrometer_x", "gyrometer_y", "wind_speed"]
 
@@ -36,8 +36,7 @@ def replace_windows(rows: DataFrame, windows: DataFrame, path: str, time_key: st
     if again:
         emptied = by_date(spark.createDataFrame(again, f"{time_key} long"), time_key)
         rows = rows.unionByName(emptied, allowMissingColumns=True)
-    (rows.hint("rebalance", "date", time_key).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", time_key).parquet(path))
+    overwrite_partitions(rows, path, ["date", time_key])
 
 
 def read_windows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

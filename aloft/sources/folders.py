@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -41,6 +41,23 @@ def read_partitions(spark: SparkSession, path: str, schema: StructType, by: list
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)
 
 
+def overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Replace the partitions of ``path`` that ``df`` holds.
+
+    The rebalance hint lets adaptive execution group rows by partition value
+    into right-sized tasks (small ones merged, large ones split), so a batch
+    writes a few files per partition instead of one per task and value.
+    """
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).parquet(path))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    files, folder = _located(spark, path)
+    files.delete(folder, True)
+
+
 class VersionedTable:
     """A Parquet table that is replaced as a whole and can be read at any moment.
 
@@ -74,19 +91,14 @@ class VersionedTable:
         folder = uuid.uuid4().hex
         rows.write.parquet(f"{self.path}/{folder}")
         if self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").isEmpty():
-            self._remove(folder)
+            remove(self.spark, f"{self.path}/{folder}")
             return False
         self._name(f"{number + 1}_{now if as_of is None else as_of}_{folder}")
         self._own.append(folder)
         while len(self._own) > 2:
-            self._remove(self._own.pop(0))
+            remove(self.spark, f"{self.path}/{self._own.pop(0)}")
         return True
 
-    def _remove(self, folder: str) -> None:
-        """Delete a version that this writer made."""
-        files, old = _located(self.spark, f"{self.path}/{folder}")
-        files.delete(old, True)
-
     def _name(self, version: str) -> None:
         """Switch to a complete version, by a file that is created in one step."""
         files, marker = _located(self.spark, f"{self.path}/_versions/{version}")

@@ -23,22 +23,12 @@ from aloft.operators.messages import on_time
 from aloft.params import DEFAULT, DetectorParams
 from aloft.sources import status_table
 from aloft.sources.archive import write_archive
-from aloft.sources.folders import path_exists, read_partitions
+from aloft.sources.folders import overwrite_partitions, path_exists, read_partitions
+from aloft.streaming.landed import LandedWindows
 
 STATUS_COLUMNS = ["latitude", "longitude", "n_readings", "min_reading", "rmse", "malfunctioning", "crashed"]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replace the partitions of ``path`` that ``df`` holds.
-
-    The rebalance hint lets adaptive execution group rows by partition value
-    into right-sized tasks (small ones merged, large ones split), so a batch
-    writes a few files per partition instead of one per task and value.
-    """
-    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
-
-
 def _touched(path: str, fresh: DataFrame, by: Sequence[str]) -> DataFrame:
     """All rows stored at ``path`` in the partitions that ``fresh`` touches.
 
@@ -72,28 +62,27 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     status table, for a topic and a database; a replayed batch hands them over again.
     """
     keys, table = ["batch_start", "device_id"], status_table.status_parquet(messages.sparkSession, f"{out}/fleet_status")
+    readings = LandedWindows(f"{out}/readings", "batch_start")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed = decode.parse_telemetry(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if parsed.isEmpty():
                 return
-            _overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
+            overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
                                   f"{out}/quarantine", ["batch_id"])
             clock_col = F.col("arrival_time") if clock == "arrival" else F.col("event_time")
             landed = (decode.accepted(parsed)
-                      .withColumn("batch_start", ts_window_start(clock_col, params.window_s))
-                      .withColumn("batch_id", F.lit(batch_id)))
-            _overwrite_partitions(landed, f"{out}/readings", ["batch_start", "batch_id"])
-            minutes = _touched(f"{out}/readings", landed.filter("batch_start IS NOT NULL"), ["batch_start"])
+                      .withColumn("batch_start", ts_window_start(clock_col, params.window_s)))
+            minutes = readings.add(landed, batch_id)
             if minutes.isEmpty():
                 return
             det = Detector(minutes, keys, params)
             status = det.status().select(*keys, *STATUS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-            _overwrite_partitions(status, f"{out}/status", ["batch_start"])
+            overwrite_partitions(status, f"{out}/status", ["batch_start"])
             crashed = status.filter("crashed").select(*keys, "latitude", "longitude")
             alerts = alert_ops.encode_alerts(crashed, keys)
-            _overwrite_partitions(alerts.withColumn("batch_start", F.split("key", ":")[0].cast("long")),
+            overwrite_partitions(alerts.withColumn("batch_start", F.split("key", ":")[0].cast("long")),
                                   f"{out}/alerts", ["batch_start"])
             if alert_sink:
                 alert_sink(alerts)
@@ -167,18 +156,16 @@ def windowed_status(messages: DataFrame, out: str, checkpoint: str, params: Dete
     touched again from all their readings; ``out/status`` always holds the status of every
     window so far, the newest included. Replaying a batch changes nothing.
     """
-    keys = ["window_start", "device_id"]
+    keys, readings = ["window_start", "device_id"], LandedWindows(f"{out}/readings", "window_start")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         landed = on_time(decode.decode_telemetry(batch), params.window_s, lateness_s).select("device_id", *FIELDS) \
-            .withColumn("window_start", window_start(F.col("epoch_s"), params.window_s)) \
-            .withColumn("batch_id", F.lit(batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+            .withColumn("window_start", window_start(F.col("epoch_s"), params.window_s)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _overwrite_partitions(landed, f"{out}/readings", ["window_start", "batch_id"])
-            windows = _touched(f"{out}/readings", landed, ["window_start"])
+            windows = readings.add(landed, batch_id)
             if not windows.isEmpty():
                 det = Detector(windows, keys, params)
-                _overwrite_partitions(det.status().select(*keys, *STATUS_COLUMNS), f"{out}/status", ["window_start"])
+                overwrite_partitions(det.status().select(*keys, *STATUS_COLUMNS), f"{out}/status", ["window_start"])
                 det.release()
         finally:
             landed.unpersist()
@@ -235,7 +222,7 @@ def device_last_seen(messages: DataFrame, table: str, checkpoint: str, buckets:
             merged = kept.unionByName(changed).checkpoint(eager=True)
         else:
             merged = changed
-        _overwrite_partitions(merged, table, ["bucket"])
+        overwrite_partitions(merged, table, ["bucket"])
 
     return (agg.writeStream.outputMode("update").foreachBatch(process)
             .option("checkpointLocation", checkpoint)
@@ -261,14 +248,14 @@ def land_readings(messages: DataFrame, table: str, quarantine: str, checkpoint:
         try:
             if parsed.isEmpty():
                 return
-            _overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
+            overwrite_partitions(decode.rejected(parsed).withColumn("batch_id", F.lit(batch_id)),
                                   quarantine, ["batch_id"])
             fresh = with_landing_columns(decode.accepted(parsed), "live")
             stored = _touched(table, fresh, ["event_date", "event_hour"])
             live, others = fresh.unionByName(stored.filter("source = 'live'")), stored.filter("source <> 'live'")
             live = with_landing_columns(decode.dedup_telemetry(live).drop("n_copies"), "live")
             merged = live.unionByName(others).checkpoint()
-            _overwrite_partitions(merged, table, ["event_date", "event_hour"])
+            overwrite_partitions(merged, table, ["event_date", "event_hour"])
         finally:
             parsed.unpersist()
 

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts over the whole topic."""
 
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from aloft.sources import folders
 from aloft.sources.archive import read_windows, replace_windows
 from aloft.sources.tables import stream_table
 from aloft.streaming import jobs
+from aloft.streaming.landed import LandedWindows
 
 
 def _rows(df):
@@ -81,6 +83,10 @@ def by_partition(spark, tmp_path_factory):
     return str(tables)
 
 
+def by_partition_files(tables):
+    return Path(tables, "telemetry_log.parquet").glob("*.parquet")
+
+
 def _finish(query):
     query.awaitTermination()
     query.stop()
@@ -94,6 +100,19 @@ def test_windowed_status_does_not_depend_on_the_order_of_partitions(spark, by_pa
     _finish(jobs.windowed_status(_one_by_one(spark, by_partition), str(tmp_path), f"{tmp_path}/_checkpoint", trigger=streams.DONE))
     status = spark.read.parquet(f"{tmp_path}/status").withColumn("window_start", F.col("window_start").cast("long"))
     assert _rows(status.select(*telemetry.STATUS)) == _rows(telemetry.on_time_status(spark, by_partition))
+    # Every batch brought readings of most windows, yet each window keeps two folders of few files.
+    batches = [len(list(window.glob("batch_id=*"))) for window in tmp_path.glob("readings/window_start=*")]
+    assert len(list(by_partition_files(by_partition))) > 3 and max(batches) == 2
+    assert max(len(list(folder.glob("*.parquet"))) for folder in tmp_path.glob("readings/*/*")) <= 2
+
+
+def test_a_batch_that_runs_again_lands_the_same_readings(spark, tmp_path):
+    landed, rows = LandedWindows(str(tmp_path), "window_start"), [(0, 1.0), (0, 2.0), (60, 3.0)]
+    fresh = [spark.createDataFrame(part, "window_start bigint, x double") for part in (rows[:1], rows[1:])]
+    landed.add(fresh[0], 0)
+    for _ in range(2):
+        assert sorted((row.window_start, row.x) for row in LandedWindows(str(tmp_path), "window_start").add(fresh[1], 1).collect()) == rows
+    assert landed.add(fresh[0].limit(0), 2).count() == 0
 
 
 def test_windowed_status_equals_on_time_status(spark, sf01, tmp_path):
