@@ -204,10 +204,11 @@ class Detector:
             F.max("mid_s").alias("mid_s"), F.count(F.lit(1)).cast("int").alias("n_points"))
 
     def clip_bounds(self) -> DataFrame:
-        """Single-minimum candidates with t0, L, s, lo, hi, the first kept grid index and K."""
+        """Candidates with a trough (see ``ties``), with t0, L, s, lo, hi, the first kept grid index and K."""
         def build():
             p = self.p
-            framed = self.density(self._middles().filter("n_ties = 1").select(*self.keys, "trough_s", "mid_s"))
+            single = F.col("n_ties") == 1 if p.ties == "reject" else F.lit(True)
+            framed = self.density(self._middles().filter(single).select(*self.keys, "trough_s", "mid_s"))
             L = F.col("n_points")
             framed = (framed.withColumn("lo", F.col("ctx_min_t") - F.col("trough_s"))
                       .withColumn("hi", F.col("ctx_max_t") - F.col("trough_s")))

@@ -9,6 +9,7 @@ from aloft.functions.columns import is_finite
 from aloft.operators import archive as ops
 from aloft.operators import learn
 from aloft.operators.detector import Detector
+from aloft.plans import telemetry
 from aloft.session import run_dir
 from aloft.sources.tables import read_table
 
@@ -47,6 +48,24 @@ def learn_dip_shapes(spark: SparkSession, tables: str, k: int = 3) -> DataFrame:
     return learn.learn_shapes(vectors, offsets, k=k)
 
 
+def archived_malfunctions(spark: SparkSession, tables: str) -> DataFrame:
+    """The readings of every distinct archived trace that was flagged as a malfunction."""
+    return _pairs(spark, tables).filter("was_malfunctioning").filter(is_finite(F.col("barometric_reading")) & is_finite(F.col("epoch_s")))
+
+
+def detect_learned_malfunctions(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Learn from the archive what malfunctions look like, store those events, and look for them in live telemetry.
+
+    The fixed dip template plays no part, so malfunctions at any height are found.
+    """
+    target = target or f"{run_dir(spark, 'learned_events')}/events"
+    learn.learn_events(learn.trough_shapes(archived_malfunctions(spark, tables), SERIES)).write.parquet(target)
+    live = telemetry.readings(spark, tables)
+    found = learn.match_events(learn.trough_shapes(live, telemetry.KEYS), spark.read.parquet(target)).select(*telemetry.KEYS, "event")
+    return live.select(*telemetry.KEYS).distinct().join(found, telemetry.KEYS, "left").select(
+        *telemetry.KEYS, "event", F.col("event").isNotNull().alias("malfunctioning"))
+
+
 def compact_archive(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Rewrite the trace archive as few large files per day, each distinct trace once, and read it back.
 

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from aloft.params import DetectorParams
 from helpers import phi, status_by_device, trace
 
 # Expected template error of each trace at 4 readings per second (t = 0 .. 59.75).
@@ -78,3 +79,11 @@ def test_hot_series_split_over_many_sub_buckets(spark):
     coarse = status_by_device(spark, rows, params=DetectorParams(split_s=60.0))[1]
     assert fine.rmse == pytest.approx(coarse.rmse, abs=1e-9)
     assert fine.malfunctioning
+
+
+def test_tied_troughs_are_scored_from_the_first_if_asked(spark):
+    rows = trace(1, lambda t: 370.0 if t in (20, 40) else 400.0)
+    assert status_by_device(spark, rows)[1].rmse is None
+    first = status_by_device(spark, rows, params=DetectorParams(ties="first"))[1]
+    once = status_by_device(spark, trace(1, lambda t: 370.0 if t == 20 else 400.0))[1]
+    assert first.malfunctioning and first.rmse == pytest.approx(once.rmse)
