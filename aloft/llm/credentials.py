@@ -5,7 +5,7 @@ Built-in functions only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Patterns that count by themselves, with the group to measure and its least length, in the order of ties.
@@ -17,7 +17,7 @@ STRONG = {
 #: Parts of a credential that mean little alone: who, with which secret, and where.
 WEAK = {
     "identifier": r"""(?:\b|(?<=_))(?i:username|user|login|client_?id|account|access_?key_?id)["']?\x20?[:=]\x20?["']?[A-Za-z0-9_.@-]{3,}""",
-    "key": r"\b(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{32,}+",
+    "key": r"(?<![A-Za-z0-9+/_])(?=[A-Za-z+/]*+[0-9])[A-Za-z0-9+/]{32,}+",
     "endpoint": r"\b(?i:https?|ftp|ssh|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)://[A-Za-z0-9.-]+(?::[0-9]+)?",
 }
 SCOPE_CHARS = 400
@@ -25,28 +25,41 @@ SPAN = "array<struct<start: int, rank: int, kind: string, end: int>>"
 RANKS = {kind: rank for rank, kind in enumerate([*STRONG, *WEAK])}
 
 
-def _spans(kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
-    """Where the leftmost matches of ``pattern`` in ``text`` lie, in characters, as an array of spans.
+PIECE = "array<struct<kind: string, gap: int, size: int, counts: boolean>>"
+
+
+def _pieces(kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
+    """The leftmost matches of ``pattern`` in ``text``, in order, each with the length of the text before it.
 
     The pieces between the matches and the matches themselves take turns in the text, so the
-    sums of their lengths are the positions. Matches whose ``group`` is too short are dropped.
+    sums of their lengths are the positions. A match counts if its ``group`` is long enough.
     """
     quoted = F.lit(pattern)
-    matches = F.regexp_extract_all("text", quoted, F.lit(0))
     lengths = F.arrays_zip(F.transform(F.split("text", pattern, -1), F.length).alias("gap"),
-                           F.transform(matches, F.length).alias("size"),
+                           F.transform(F.regexp_extract_all("text", quoted, F.lit(0)), F.length).alias("size"),
                            F.transform(F.regexp_extract_all("text", quoted, F.lit(group)), F.length).alias("measured"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    found = F.transform(lengths, lambda row: F.struct(F.lit(kind).alias("kind"), row["gap"].alias("gap"), row["size"].alias("size"),
+                                                      (row["measured"] >= least).alias("counts")))
+    return F.when(F.col("text").rlike(pattern), found).otherwise(F.array().cast(PIECE))
 
-    def step(state: Column, row: Column) -> Column:
-        begin = state["at"] + row["gap"]
-        span = F.array(F.struct(begin.alias("start"), F.lit(RANKS[kind]).alias("rank"), F.lit(kind).alias("kind"),
-                                (begin + row["size"]).alias("end")))
-        return F.struct((begin + F.coalesce(row["size"], F.lit(0))).alias("at"),
-                        F.when(row["measured"] >= least, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    found = F.aggregate(lengths, start, step, lambda state: state["spans"])
-    return F.when(F.col("text").rlike(pattern), found).otherwise(F.array().cast(SPAN))
+def _located(docs: DataFrame) -> DataFrame:
+    """``row``, ``doc_id`` and the ``base`` and ``weak`` spans of every row of ``docs``.
+
+    Lengths are summed over rows, one per match, so the time grows with the text and not with its
+    square. Ids may repeat, so rows get numbers of their own; everything stays with its number.
+    """
+    pieces = F.concat(*(_pieces(kind, *rule) for kind, rule in STRONG.items()), *(_pieces(kind, rule) for kind, rule in WEAK.items()))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = numbered.select("row", "doc_id", F.posexplode_outer(pieces).alias("place", "piece")) \
+        .select("row", "doc_id", "place", "piece.*").repartition("row")
+    end = F.sum(F.col("gap") + F.coalesce("size", F.lit(0))).over(Window.partitionBy("row", "kind").orderBy("place"))
+    rank = F.get(F.array(*map(F.lit, RANKS.values())), F.array_position(F.array(*map(F.lit, RANKS)), F.col("kind")).cast("int") - 1)
+    span = F.struct((F.col("end") - F.col("size")).cast("int").alias("start"), rank.alias("rank"), "kind", F.col("end").cast("int").alias("end"))
+    strong = F.col("kind").isin(*STRONG)
+    return rows.withColumn("end", end).groupBy("row", "doc_id").agg(
+        F.sort_array(F.collect_list(F.when(F.col("counts") & strong, span))).alias("base"),
+        F.collect_list(F.when(F.col("counts") & ~strong, span)).alias("weak"))
 
 
 def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
@@ -61,12 +74,7 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     A null or empty text has no spans. Repeated rows each give a row, rows without an id too; an
     empty table gives no rows.
     """
-    text = F.coalesce("text", F.lit("")).alias("text")
-    strong = F.concat(*(_spans(kind, *rule) for kind, rule in STRONG.items()))
-    weak = F.concat(*(_spans(kind, pattern) for kind, pattern in WEAK.items()))
-    # Ids may repeat, so rows get numbers; the checkpoint keeps those fixed.
-    found = docs.select("doc_id", text).select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                                               F.sort_array(strong).alias("base"), weak.alias("weak")).checkpoint()
+    found = _located(docs).checkpoint()  # both sides of the join below read it
     linked = _linked(found, scope_chars).groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("linked"))
     return found.join(linked, "row", "left").select("doc_id", "base", F.coalesce("linked", F.array().cast(SPAN)).alias("linked"))
 

@@ -195,6 +195,15 @@ def test_access_identifiers_support_the_secret_key_beside_them(spark):
     assert found == {0: ["identifier", "key"], 1: ["key"], 2: [], 3: [], 4: ["identifier", "key"]}
 
 
+def test_long_texts_full_of_matches_take_time_in_proportion(spark):
+    # Made-up tokens and paths of a million characters; either took minutes if matches were looked up over and over.
+    text = "token=abcdef " * 80_000
+    found = {row.doc_id: row for row in credentials.find_secrets(documents(spark, [text, "ab/" * 350_000, "ab/" * 20 + "1 user=maria"])).collect()}
+    assert [(span.start, span.end) for span in found[0].base] == [(at, at + 12) for at in range(0, len(text), 13)]
+    assert not found[0].linked and not found[1].base and not found[1].linked
+    assert [(span.kind, span.start, span.end) for span in found[2].linked] == [("key", 0, 61), ("identifier", 62, 72)]
+
+
 def plain_measures(text):
     words, lines = re.findall(r"[^\x20\x09-\x0D]+", text or ""), [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
     places = defaultdict(list)
