@@ -59,7 +59,9 @@ def drop_repeated_sentences(docs: DataFrame, min_sentences: int = MIN_SENTENCES,
 
     content = id_and_text(docs)
     spans = content.select("doc_id", F.posexplode(codes("content")).alias("at", "code"))
-    first = spans.groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
+    # Written out, so that the join has plain shuffles on both sides and a very common run is split over tasks.
+    first = spans.groupBy("code").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1") \
+        .select("code", "first").checkpoint()
     later = spans.join(first, "code").where(F.struct("doc_id", "at") != F.col("first"))
     by_document = later.groupBy("doc_id").agg(F.collect_set("at").alias("runs"),
                                               F.array_sort(F.collect_set("first.doc_id")).alias("first_ids"))
