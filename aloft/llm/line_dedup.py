@@ -97,7 +97,8 @@ class LineIndex:
     def repeats_in(self, references: DataFrame) -> DataFrame:
         """The rows of ``references`` whose line repeats and is kept in a document of a larger id."""
         maybe = _filtered(references, self.filters, self.shards)
-        return maybe.join(self.repeated(), "key").where("doc_id <> last_id").select("key", "doc_id")
+        # Written out, so that the join has plain shuffles on both sides and a very common line is split over tasks.
+        return maybe.join(self.repeated().checkpoint(), "key").where("doc_id <> last_id").select("key", "doc_id")
 
 
 def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
