@@ -53,7 +53,8 @@ def monitor_fleet(messages: DataFrame, out: str, checkpoint: str, params: Detect
     alerts and malfunction traces replace that minute's partitions in
     ``out/status``, ``out/alerts`` and ``out/archive``. Finally the status table
     ``out/fleet_status`` gets a new version with the drones of the latest minute, unless
-    the batch only revised earlier ones. Empty batches write nothing. A late reading joins the minute it arrives in.
+    the batch only revised earlier ones. Empty batches write nothing. A late reading joins
+    the minute it arrives in.
 
     ``trigger`` defaults to ``{"processingTime": "60 seconds"}``; tests pass
     ``{"availableNow": True}``. With ``clock="event"`` a reading joins the minute
