@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aloft.functions.columns import ts_window_start
+
 
 def crash_onsets(status: DataFrame, time_key: str = "window_start") -> DataFrame:
     """Crashed drone-minutes whose previous reported minute (if any) was not crashed.
@@ -114,3 +116,38 @@ def crash_recovery_times(status: DataFrame, time_key: str = "window_start") -> D
     onsets = marked.filter(F.col("crashed") & (F.col("_prev").isNull() | ~F.col("_prev")))
     return onsets.select(F.col(time_key).alias("onset_window"), "device_id", "recovered_window",
                          (F.col("recovered_window") - F.col(time_key)).alias("recovery_s"))
+
+
+def contact_losses(readings: DataFrame, allowed_s: int = 10, slice_s: int = 60) -> DataFrame:
+    """Stretches of more than ``allowed_s`` seconds from which a drone's readings came only later.
+
+    A reading is fresh when it arrives within ``allowed_s`` seconds. A stretch lies between two
+    neighbouring fresh times of the drone, or is open where none comes before or after it; then
+    its outermost late reading bounds it. A late copy of a fresh reading is not a missed one.
+
+    Neighbours are looked up within slices of ``slice_s`` seconds, and beyond those in one row per
+    slice, so a drone that reports very often is spread over tasks.
+    """
+    allowed = allowed_s * 1000000
+    lag = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+    moments = (readings.filter(F.col("event_time").isNotNull()).groupBy("device_id", "event_time")
+               .agg(F.when(F.min(lag) < allowed, F.col("event_time")).alias("_fresh"),
+                    F.min("barometric_reading").alias("_reading"), F.min("arrival_time").alias("_arrival"))
+               .withColumn("_slice", ts_window_start(F.col("event_time"), slice_s)))
+    fresh = F.col("_fresh")
+    slices = moments.groupBy("device_id", "_slice").agg(F.min(fresh).alias("_least"), F.max(fresh).alias("_greatest"))
+    earlier, later = (Window.partitionBy("device_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                      for order in (F.col("_slice").asc(), F.col("_slice").desc()))
+    slices = slices.select("device_id", "_slice", F.max("_greatest").over(earlier).alias("_before"),
+                           F.min("_least").over(later).alias("_after"))
+    own = Window.partitionBy("device_id", "_slice")
+    missed = (moments.withColumn("_last", F.max(fresh).over(own.orderBy(F.col("event_time").asc())))
+              .withColumn("_next", F.min(fresh).over(own.orderBy(F.col("event_time").desc())))
+              .filter(fresh.isNull()).join(slices, ["device_id", "_slice"]))
+    losses = (missed.groupBy("device_id", F.coalesce("_last", "_before").alias("lost_at"), F.coalesce("_next", "_after").alias("regained_at"))
+              .agg(F.min("event_time").alias("first_missed"), F.max("event_time").alias("_last_missed"),
+                   F.count(F.lit(1)).alias("n_missed"), F.min("_reading").alias("min_reading"), F.min("_arrival").alias("learned_at")))
+    length = F.unix_micros(F.coalesce("regained_at", "_last_missed")) - F.unix_micros(F.coalesce("lost_at", "first_missed"))
+    return losses.filter(length > allowed).select(
+        "device_id", "first_missed", "lost_at", "regained_at", "n_missed", "min_reading",
+        (F.col("min_reading") < 0).alias("crashed"), "learned_at")

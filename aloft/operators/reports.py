@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -51,3 +51,34 @@ def detector_precision_by_category(reports: DataFrame, status: DataFrame) -> Dat
                  F.count_if(F.col("_flag") & (F.col("label") == 1)).alias("n_flagged_confirmed"))
             .withColumn("precision", F.when(F.col("n_flagged") > 0,
                                             F.col("n_flagged_confirmed") / F.col("n_flagged"))))
+
+
+def threshold_outcomes(labels: DataFrame, status: DataFrame, in_use: float) -> DataFrame:
+    """Malfunctions caught and missed, and false alarms raised and spared, at every useful error threshold.
+
+    ``labels`` has a label per drone-minute (see :func:`window_labels`). A drone-minute is flagged
+    when its ``rmse`` is below the threshold, never without one; crashed ones do not count.
+    Thresholds are ``in_use`` and, for each drone-minute, the first hundredth above its error.
+    ``best`` marks the threshold whose flags go along with the labels most closely.
+
+    Drone-minutes are counted per threshold first, so the running sums go over one row per
+    hundredth of error, however many reports there are.
+    """
+    nearest = F.rint(F.col("rmse") * 100)
+    above = F.when(nearest / 100 > F.col("rmse"), nearest).otherwise(nearest + 1) / 100
+    judged = labels.join(status.filter("NOT crashed"), ["window_start", "device_id"]).select(above.alias("max_rmse"), "label")
+    current = labels.sparkSession.range(1).select(F.lit(float(in_use)).alias("max_rmse"), F.lit(None).cast("int").alias("label"))
+    counts = judged.union(current).groupBy("max_rmse").agg(
+        F.count_if(F.col("label") == 1).alias("_real"), F.count_if(F.col("label") == 0).alias("_unreal"))
+    flagged = Window.orderBy(F.col("max_rmse").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = flagged.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def split(count: str) -> list[Column]:
+        below = F.sum(count).over(flagged)
+        return [below, F.sum(count).over(every) - below]
+
+    (caught, missed), (false, spared) = split("_real"), split("_unreal")
+    outcomes = counts.select("max_rmse", caught.alias("n_caught"), missed.alias("n_missed"), false.alias("n_false"),
+                             spared.alias("n_spared")).filter(F.col("max_rmse").isNotNull())
+    gain = F.col("n_caught") * F.col("n_spared") - F.col("n_missed") * F.col("n_false")
+    return outcomes.withColumn("best", F.row_number().over(Window.orderBy(gain.desc(), "max_rmse")) == 1)

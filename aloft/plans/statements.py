@@ -14,7 +14,7 @@ _HERE = Path(__file__).parent
 # Statements over the accepted readings of the telemetry topic.
 ON_READINGS = ["device_series", "decode_telemetry", "dedup_telemetry", "late_readings", "device_sampling_rate", "approx_top_talkers",
                "device_last_seen", "device_position", "detect_crashes", "dip_candidates", "sensor_summary", "top_talkers",
-               "approx_active_devices", "flight_sessions", "low_reading_blocks"]
+               "approx_active_devices", "flight_sessions", "low_reading_blocks", "contact_losses"]
 # Statements over the detector's steps.
 ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template", "clip_template",
             "resample_template", "template_rmse"]
@@ -22,7 +22,8 @@ ON_STEPS = ["locate_trough", "midpoint_density", "trough_context", "dip_template
 ON_STATUS = ["fleet_counts_by_window", "crash_onsets", "malfunction_episodes", "threshold_sweep",
              "malfunctioning_devices", "crashed_devices", "crash_alerts", "detect_malfunctions", "crash_hotspots",
              "detector_report_agreement", "latest_status", "status_changes", "merge_device_status",
-             "status_history", "detector_precision_by_category", "crash_recovery_times"]
+             "status_history", "detector_precision_by_category", "crash_recovery_times",
+             "tune_error_threshold"]
 # Statements over the stored tables alone.
 ON_TABLES = ["archive_readings", "read_status_snapshot", "incident_category_counts", "attach_locations", "message_counts", "offset_bounds", "consumer_lag", "map_layers", "fleet_counts", "read_locations",
              "read_crash_alerts", "compact_archive"]

@@ -253,6 +253,11 @@ def flight_sessions(spark: SparkSession, tables: str) -> DataFrame:
     return episodes.flight_sessions(decode_telemetry(spark, tables))
 
 
+def contact_losses(spark: SparkSession, tables: str) -> DataFrame:
+    """Stretches of flight that each drone could only deliver later, and what happened in them."""
+    return episodes.contact_losses(decode_telemetry(spark, tables))
+
+
 SWEEP_THRESHOLDS = (5.0, 7.0, 9.0, 11.0, 13.0, 15.0, 20.0)
 
 

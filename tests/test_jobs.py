@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from aloft.operators import alerts as alert_ops
 from aloft.operators import backfill as backfill_ops
-from aloft.operators import decode
+from aloft.operators import decode, episodes
+from aloft.operators import reports as report_ops
 from aloft.plans import alerts, archive, backfill, fleet, reports, telemetry
 
 
@@ -206,3 +207,33 @@ def test_classifier_beats_baseline_on_held_out_drones(spark, data_dir):
     base = sum(r.label == majority for r in pred) / len(pred)
     assert acc >= 0.65 and acc >= base
     assert all(0.0 <= r.probability <= 1.0 for r in pred)
+
+
+@pytest.mark.parametrize("slice_s", [7, 60, 3600])
+def test_contact_losses_of_any_slicing(spark, slice_s):
+    """Made-up readings: (drone, event second, seconds until arrival, height)."""
+    sent = [(1, 0, 1, 400), (1, 30, 50, 390), (1, 40, 40, -1), (1, 40, 45, -1), (1, 200, 1, 400),  # a loss with a repeated reading
+            (1, 205, 60, 400), (1, 209, 1, 400),  # late between close fresh readings
+            (1, 209, 90, 400),  # a late copy of a fresh reading
+            (1, 300, 10, 380), (1, 325, 10, 380),  # never in contact again; ten seconds are late
+            (2, 100, 20, 400), (2, 111, 20, 400), (3, 100, 20, 400), (3, 110, 20, 400),  # never in contact, for over ten seconds or not
+            (4, None, 20, 400)]
+    rows = spark.createDataFrame(sent, "device_id BIGINT, at INT, lag INT, barometric_reading INT").selectExpr(
+        "device_id", "double(barometric_reading) barometric_reading", "timestamp_seconds(at) event_time", "timestamp_seconds(coalesce(at, 0) + lag) arrival_time")
+    found = episodes.contact_losses(rows, slice_s=slice_s).selectExpr(
+        "device_id", *(f"unix_seconds({name})" for name in ("first_missed", "lost_at", "regained_at")), "n_missed", "min_reading",
+        "crashed", "unix_seconds(learned_at)")
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 30, 0, 200, 2, -1.0, True, 80), (1, 300, 209, None, 2, 380.0, False, 310), (2, 100, None, None, 2, 400.0, False, 120)]
+    assert episodes.contact_losses(rows.limit(0)).count() == 0
+
+
+def test_threshold_outcomes_of_equal_missing_and_crashed_errors(spark):
+    errors = [(0.29, 1, False), (0.29, 0, False), (0.285, 1, False), (20.0, 0, False), (None, 1, False), (None, 0, False), (5.0, 1, True)]
+    labels = spark.createDataFrame([(0, n, label) for n, (_, label, _) in enumerate(errors)], "window_start BIGINT, device_id BIGINT, label INT")
+    status = spark.createDataFrame([(0, n, rmse, crashed) for n, (rmse, _, crashed) in enumerate(errors)],
+                                   "window_start BIGINT, device_id BIGINT, rmse DOUBLE, crashed BOOLEAN")
+    found = report_ops.threshold_outcomes(labels, status, 11.0)
+    assert sorted(map(tuple, found.collect())) == [
+        (0.29, 1, 2, 0, 3, True), (0.3, 2, 1, 1, 2, False), (11.0, 2, 1, 1, 2, False), (20.01, 2, 1, 2, 1, False)]
+    assert list(map(tuple, report_ops.threshold_outcomes(labels.limit(0), status, 11.0).collect())) == [(11.0, 0, 0, 0, 0, True)]
