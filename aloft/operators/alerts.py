@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aloft import schemas
@@ -64,35 +64,38 @@ def consumer_lag(commits: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def next_alerts(alerts: DataFrame, positions: DataFrame, n: int = 1, offsets_per_bucket: int = 1024, fan: int = 32) -> DataFrame:
-    """For each group, its first ``n`` pending alerts by (alert_time, partition, offset), numbered by ``rank``.
+    """For each group, its first ``n`` pending alerts by (alert_time, partition, offset), numbered by ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("group_id").orderBy("_alert")).alias("rank")
+    pending = earliest_pending(alerts, positions, n, offsets_per_bucket, fan)
+    return pending.select("group_id", rank, "_alert.*").filter(F.col("rank") <= n).select("group_id", "rank", *ALERT_COLUMNS)
+
+
+def earliest_pending(alerts: DataFrame, positions: DataFrame, n: int, offsets_per_bucket: int, fan: int) -> DataFrame:
+    """``group_id`` and ``_alert``: a few pending alerts of each group, its first ``n`` among them.
 
     An alert is pending when its offset is at or past the group's position on its
-    partition. Each range of offsets is summarised by its ``n`` earliest alerts, and each
-    ``fan`` summaries by one more, up to the whole partition. All ranges past a position are
-    then covered by a few summaries of each level, and raw alerts are read only from the range
-    that holds it. So a group costs the same however far it is behind.
+    partition. Alerts are gathered by ranges of offsets, the ``n`` earliest of each range by
+    ``fan`` ranges, and so on up to the whole partition. Of each level a position needs only the one
+    row that holds it: what lies past the position there, cut to ``n`` alerts before it leaves the row.
+    So a group adds ``n`` alerts per partition and level, however far it is behind. The positions
+    are few (see :func:`group_positions`) and go to every task.
     """
-    order = F.struct("alert_time", "partition", "offset", "device_id", "latitude", "longitude")
-    own = alerts.select("partition", "offset", F.floor(F.col("offset") / offsets_per_bucket).alias("_block"), order.alias("_alert"))
-
-    def earliest(found: Column) -> Column:
-        return F.slice(F.array_sort(found), 1, n).alias("_first")
-
-    level, size, last = own.groupBy("partition", "_block").agg(earliest(F.collect_list("_alert"))), 1, own.agg(F.max("_block")).first()[0] or 0
-    positions = positions.select("group_id", "partition", F.greatest("next_offset", F.lit(0)).alias("_next"))
-    bucket = F.floor(F.col("_next") / offsets_per_bucket)
-    pending = (positions.withColumn("_block", bucket).join(own, ["partition", "_block"])
-               .filter(F.col("offset") >= F.col("_next")).select("group_id", "_alert"))
-    while size <= last:
-        # Blocks of this level from the first that lies past the position, up to where one of the next level begins.
-        start = F.floor((bucket + size) / size)
-        end = F.ceil(start / fan) * fan
-        past = positions.filter(start < end).select("group_id", "partition", F.explode(F.sequence(start, end - 1)).alias("_block"))
-        pending = pending.unionByName(past.join(level, ["partition", "_block"]).select("group_id", F.explode("_first").alias("_alert")))
-        level = level.groupBy("partition", F.floor(F.col("_block") / fan).alias("_block")).agg(earliest(F.flatten(F.collect_list("_first"))))
-        size *= fan
-    rank = F.row_number().over(Window.partitionBy("group_id").orderBy("_alert")).alias("rank")
-    return pending.select("group_id", rank, "_alert.*").filter(F.col("rank") <= n).select("group_id", "rank", *ALERT_COLUMNS)
+    alert = F.struct("alert_time", "partition", "offset", "device_id", "latitude", "longitude").alias("_alert")
+    held = alerts.select("partition", F.col("offset").alias("_place"), alert)
+    last = alerts.agg(F.max("offset")).first()[0] or 0
+    start, width, pending = F.greatest("next_offset", F.lit(0)), offsets_per_bucket, None
+    while True:
+        block = F.floor(F.col("_place") / width).alias("_block")
+        blocks = held.groupBy("partition", block).agg(F.sort_array(F.collect_list(F.struct("_alert", "_place"))).alias("_held"))
+        wanted = positions.select("group_id", "partition", start.alias("_start"), F.floor(start / width).alias("_block"))
+        past = F.slice(F.filter("_held", lambda one: one["_place"] >= F.col("_start")), 1, n)
+        found = blocks.join(F.broadcast(wanted), ["partition", "_block"]).select("group_id", F.inline(past)).drop("_place")
+        pending = found if pending is None else pending.unionByName(found)
+        last //= width
+        if last == 0:
+            return pending
+        held = blocks.select("partition", F.col("_block").alias("_place"), F.explode(F.slice("_held._alert", 1, n)).alias("_alert"))
+        start, width = F.floor(start / width) + 1, fan
 
 
 def missed_alerts(wanted: DataFrame, sent: DataFrame) -> DataFrame:
