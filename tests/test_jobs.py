@@ -55,13 +55,14 @@ def test_first_pending_alerts_of_groups_far_behind(spark, n):
     assert alert_ops.next_alerts(alert_log.limit(0), positions, n).count() == 0
 
 
-def test_groups_far_behind_are_ranked_over_few_alerts(spark):
+@pytest.mark.parametrize("n", [1, 2])
+def test_groups_far_behind_are_ranked_over_few_alerts(spark, n):
     alert_log = spark.range(5000).selectExpr("0 AS partition", "id AS offset", "5000 - id AS alert_time", "id AS device_id",
                                              "0D AS latitude", "0D AS longitude")
     positions = spark.range(20).selectExpr("id AS group_id", "0 AS partition", "id AS next_offset")
-    found = alert_ops.earliest_pending(alert_log, positions, 2, offsets_per_bucket=100, fan=10).groupBy("group_id").count().collect()
-    # Two alerts per level: ranges of 100 and of 1000 offsets, and the whole partition.
-    assert len(found) == 20 and all(row["count"] <= 6 for row in found)
+    found = alert_ops.earliest_pending(alert_log, positions, n, offsets_per_bucket=100, fan=10).groupBy("group_id").count().collect()
+    # At most n alerts per level: ranges of 100 and of 1000 offsets, and the whole partition.
+    assert len(found) == 20 and all(row["count"] <= 3 * n for row in found)
 
 
 def test_broken_lines_of_the_location_file_are_set_aside(spark, tmp_path):
