@@ -8,12 +8,14 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aloft.llm.text import id_and_text
+from aloft.operators.ordinal import positioned
 
-SAMPLE_ROWS = 20_000
 PAIRS = 50_000
 THRESHOLD = 0.7
 SIGNS = b"#*$%&|<>"
@@ -52,42 +54,55 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = PAIRS, steps: int = 300, seed: int = 11) -> QualityModel:
-    """Learn from pairs of a good and a bad document that the good one should score higher.
+def train(docs: DataFrame, labels: DataFrame, pairs: int = PAIRS) -> QualityModel | None:
+    """Fit a model on all labelled documents; none if either label is missing.
 
-    The chance that one document is preferred to another is the logistic function of the
-    difference of their scores, so the loss is logistic in the feature differences. The cut is
-    the score quantile that leaves as large a share of the training documents below it as are bad.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are left out). The model
+    learns from pairs of a good and a bad document that the good one should score higher: the chance
+    that one document is preferred to another is the logistic function of the difference of their
+    scores. Every labelled document is in a pair. The cut is the score that leaves as large a share of
+    the labelled documents below it as are bad.
     """
-    rng = np.random.default_rng(seed)
-    centre, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-3
-    scaled = np.clip((rows - centre) / spread, -8, 8)
-    differences = scaled[rng.choice(np.flatnonzero(good), pairs)] - scaled[rng.choice(np.flatnonzero(~good), pairs)]
-    weights = np.zeros(rows.shape[1])
-    for _ in range(steps):
-        missing = 1 / (1 + np.exp(np.clip(differences @ weights, -30, 30)))
-        weights += 0.5 * (differences.T @ missing / pairs - 0.001 * weights)
-    return QualityModel(centre, spread, weights, float(np.quantile(scaled @ weights, np.mean(~good))))
-
-
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel | None:
-    """Fit a model on about ``sample_rows`` labelled documents at most; none if either label is missing.
-
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are left out). The driver
-    gets the features of the sample, never a text.
-    """
-    labelled = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "quality")
-    share = sample_rows / max(labelled.count(), 1)
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-
-    # The sample's size is bounded, so it can go to every task and no text is shuffled.
-    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", _over_texts(
-        lambda rows: pd.Series(list(rows), dtype=object), "array<double>")("content").alias("features")).collect()
-    sample.sort(key=lambda row: (row["doc_id"], row["quality"]))
-    good = np.array([row["quality"] == 1 for row in sample], bool)
-    if good.all() or not good.any():
+    labelled = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", (F.col("quality") == 1).alias("good"))
+    # Features are far smaller than texts, so only they are matched with the labels.
+    known = _with_features(docs).join(labelled, "doc_id").persist()
+    each = [F.col("features")[at] for at in range(N_FEATURES)]
+    facts = known.agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"),
+                      F.array(*map(F.avg, each)).alias("centre"), F.array(*map(F.stddev_pop, each)).alias("spread")).first()
+    if not facts["good"] or not facts["bad"]:
+        known.unpersist()
         return None
-    return fit(np.array([row["features"] for row in sample]), good)
+    centre, spread = np.array(facts["centre"]), np.array(facts["spread"]) + 1e-3
+    scaled = F.array(*[F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (value - float(mean)) / float(width)))
+                       for value, mean, width in zip(each, centre, spread)])
+    rows = known.select("doc_id", "good", scaled.alias("features"))
+    differences = preferences(rows, facts["good"], facts["bad"], pairs).select(
+        F.lit(1.0).alias("label"), array_to_vector(F.zip_with("better", "worse", lambda a, b: a - b)).alias("features"))
+    model = LogisticRegression(fitIntercept=False, standardization=False, regParam=0.001).fit(differences)
+    weights = model.coefficients.toArray()
+    raw = sum((F.col("features")[at] * float(weight) for at, weight in enumerate(weights)), F.lit(0.0))
+    # Halfway between the last score below the cut and the next one.
+    sides = [(facts["bad"] + side) / (facts["good"] + facts["bad"]) for side in (-0.5, 0.5)]
+    cut = rows.agg(F.percentile_approx(raw, sides, 100_000)).first()[0]
+    known.unpersist()
+    return QualityModel(centre, spread, weights, sum(cut) / 2)
+
+
+def preferences(rows: DataFrame, n_good: int, n_bad: int, pairs: int = PAIRS) -> DataFrame:
+    """``better`` and ``worse``: the features of a good and a bad document, for every document of ``rows`` at least once.
+
+    Documents of each label are numbered in the order of a hash. Each of the commoner label meets as many
+    neighbouring numbers of the other as it takes to get about ``pairs`` pairs, but at least one.
+    """
+    order = F.xxhash64("doc_id")
+    numbered, *_ = positioned(rows, ["good"], [order, F.col("features")], F.shiftright(order, 52))
+    many, few = max(n_good, n_bad), min(n_good, n_bad)
+    common = F.col("good") if n_good >= n_bad else ~F.col("good")
+    partners = F.transform(F.sequence(F.lit(0), F.lit(min(-(-pairs // many), few) - 1)), lambda step: (F.col("pos") + step) % few)
+    ours = numbered.where(common).select(F.col("features").alias("ours"), F.explode(partners).alias("pos"))
+    met = ours.join(numbered.where(~common).select("pos", F.col("features").alias("theirs")), "pos")
+    better, worse = ("ours", "theirs") if n_good >= n_bad else ("theirs", "ours")
+    return met.select(F.col(better).alias("better"), F.col(worse).alias("worse"))
 
 
 def rate(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -102,6 +117,11 @@ def rate(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     return rated.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _with_features(docs: DataFrame) -> DataFrame:
+    measured = _over_texts(lambda rows: pd.Series(list(rows), dtype=object), "array<double>")
+    return id_and_text(docs).select("doc_id", measured("content").alias("features"))
+
+
 def _over_texts(function: Callable[[np.ndarray], pd.Series], kind: str):
     @F.pandas_udf(kind)
     def apply(content: pd.Series) -> pd.Series:

@@ -245,6 +245,14 @@ def test_quality_and_language_models_hold_on_unseen_rows(spark):
     assert language.train(docs.limit(0)) is None
 
 
+@pytest.mark.parametrize("n_good, n_bad", [(7, 300), (300, 7), (40, 40)])
+def test_every_labelled_document_is_in_a_preference(spark, n_good, n_bad):
+    rows = spark.range(n_good + n_bad).selectExpr("id AS doc_id", f"id < {n_good} AS good", "array(double(id)) AS features")
+    met = [(row.better[0], row.worse[0]) for row in quality.preferences(rows, n_good, n_bad, pairs=100).collect()]
+    assert len(set(met)) == len(met) >= 100 or len(met) == max(n_good, n_bad)
+    assert {good for good, _ in met} == set(range(n_good)) and {bad for _, bad in met} == set(range(n_good, n_good + n_bad))
+
+
 def test_a_text_in_an_unknown_language_is_rejected_and_a_mixed_one_is_not(spark):
     spoken = {"en": "the thing with that", "fr": "être après où ça", "de": "und die schönen über"}
     texts = {lang: [" ".join(words.split()[(n + k * k) % 4] for k in range(9)) for n in range(100)] for lang, words in spoken.items()}
