@@ -125,28 +125,33 @@ def contact_losses(readings: DataFrame, allowed_s: int = 10, slice_s: int = 60)
     neighbouring fresh times of the drone, or is open where none comes before or after it; then
     its outermost late reading bounds it. A late copy of a fresh reading is not a missed one.
 
-    Neighbours are looked up within slices of ``slice_s`` seconds, and beyond those in one row per
-    slice, so a drone that reports very often is spread over tasks.
+    Readings are brought together once, by slices of ``slice_s`` seconds, and each slice is reduced to its
+    outermost fresh times and its missed stretches. Only those rows are put in order per drone, so one
+    that reports very often is spread over tasks.
     """
     allowed = allowed_s * 1000000
     lag = F.unix_micros("arrival_time") - F.unix_micros("event_time")
-    moments = (readings.filter(F.col("event_time").isNotNull()).groupBy("device_id", "event_time")
+    # Placed by slice first, everything up to the stretches of a slice is found without moving rows again.
+    moments = (readings.filter(F.col("event_time").isNotNull()).withColumn("_slice", ts_window_start(F.col("event_time"), slice_s))
+               .select("device_id", "_slice", "event_time", "arrival_time", "barometric_reading").repartition("device_id", "_slice")
+               .groupBy("device_id", "_slice", "event_time")
                .agg(F.when(F.min(lag) < allowed, F.col("event_time")).alias("_fresh"),
-                    F.min("barometric_reading").alias("_reading"), F.min("arrival_time").alias("_arrival"))
-               .withColumn("_slice", ts_window_start(F.col("event_time"), slice_s)))
-    fresh = F.col("_fresh")
-    slices = moments.groupBy("device_id", "_slice").agg(F.min(fresh).alias("_least"), F.max(fresh).alias("_greatest"))
-    earlier, later = (Window.partitionBy("device_id").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                    F.min("barometric_reading").alias("_reading"), F.min("arrival_time").alias("_arrival")))
+    fresh, own = F.col("_fresh"), Window.partitionBy("device_id", "_slice")
+    stretches = (moments.withColumn("_last", F.max(fresh).over(own.orderBy(F.col("event_time").asc())))
+                 .withColumn("_next", F.min(fresh).over(own.orderBy(F.col("event_time").desc())))
+                 .groupBy("device_id", "_slice", fresh.isNull().alias("_missed"),
+                          F.when(fresh.isNull(), F.col("_last")).alias("_last"), F.when(fresh.isNull(), F.col("_next")).alias("_next"))
+                 .agg(F.min(fresh).alias("_least"), F.max(fresh).alias("_greatest"), F.min("event_time").alias("_from"),
+                      F.max("event_time").alias("_to"), F.count(F.lit(1)).alias("_n"), F.min("_reading").alias("_reading"),
+                      F.min("_arrival").alias("_arrival")))
+    earlier, later = (Window.partitionBy("device_id").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
                       for order in (F.col("_slice").asc(), F.col("_slice").desc()))
-    slices = slices.select("device_id", "_slice", F.max("_greatest").over(earlier).alias("_before"),
-                           F.min("_least").over(later).alias("_after"))
-    own = Window.partitionBy("device_id", "_slice")
-    missed = (moments.withColumn("_last", F.max(fresh).over(own.orderBy(F.col("event_time").asc())))
-              .withColumn("_next", F.min(fresh).over(own.orderBy(F.col("event_time").desc())))
-              .filter(fresh.isNull()).join(slices, ["device_id", "_slice"]))
+    missed = (stretches.withColumn("_before", F.max("_greatest").over(earlier)).withColumn("_after", F.min("_least").over(later))
+              .filter("_missed"))
     losses = (missed.groupBy("device_id", F.coalesce("_last", "_before").alias("lost_at"), F.coalesce("_next", "_after").alias("regained_at"))
-              .agg(F.min("event_time").alias("first_missed"), F.max("event_time").alias("_last_missed"),
-                   F.count(F.lit(1)).alias("n_missed"), F.min("_reading").alias("min_reading"), F.min("_arrival").alias("learned_at")))
+              .agg(F.min("_from").alias("first_missed"), F.max("_to").alias("_last_missed"),
+                   F.sum("_n").alias("n_missed"), F.min("_reading").alias("min_reading"), F.min("_arrival").alias("learned_at")))
     length = F.unix_micros(F.coalesce("regained_at", "_last_missed")) - F.unix_micros(F.coalesce("lost_at", "first_missed"))
     return losses.filter(length > allowed).select(
         "device_id", "first_missed", "lost_at", "regained_at", "n_missed", "min_reading",

@@ -22,6 +22,11 @@ def test_status_plan_is_jvm_only_and_pruned(spark, sf001):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_contact_losses_read_the_topic_once(spark, sf001):
+    scans = [line for line in _explain(telemetry.contact_losses(spark, sf001)).splitlines() if "ReadSchema" in line]
+    assert len(scans) == 1
+
+
 BATCH_JOBS = {
     "decode_telemetry": telemetry.decode_telemetry, "telemetry_rejects": telemetry.telemetry_rejects,
     "dedup_telemetry": telemetry.dedup_telemetry, "device_series": telemetry.device_series,
