@@ -27,6 +27,16 @@ def test_contact_losses_read_the_topic_once(spark, sf001):
     assert len(scans) == 1
 
 
+def _computed(df):
+    return df._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded()
+
+
+def test_detector_computes_its_readings_before_several_stages_read_them(spark, sf001):
+    det = telemetry.detector(spark, sf001)
+    det.rmse()
+    assert _computed(det.readings)
+
+
 BATCH_JOBS = {
     "decode_telemetry": telemetry.decode_telemetry, "telemetry_rejects": telemetry.telemetry_rejects,
     "dedup_telemetry": telemetry.dedup_telemetry, "device_series": telemetry.device_series,
