@@ -27,6 +27,13 @@ def test_contact_losses_read_the_topic_once(spark, sf001):
     assert len(scans) == 1
 
 
+def test_messages_are_checked_once(spark, sf001):
+    """The check of a message's text belongs to its one reading, not to every field and filter that follows."""
+    plan = telemetry.decode_telemetry(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    above, _, below = plan.partition("Generate explode")
+    assert "xxhash64" in below and "xxhash64" not in above and "_hash" not in above
+
+
 def _computed(df):
     return df._jdf.queryExecution().withCachedData().cacheBuilder().isCachedColumnBuffersLoaded()
 
