@@ -44,6 +44,11 @@ def test_detector_computes_its_readings_before_several_stages_read_them(spark, s
     assert _computed(det.readings)
 
 
+def test_labelled_features_are_kept_for_training(spark, sf001):
+    _, labelled = reports.labelled_features(spark, sf001)
+    assert labelled.is_cached
+
+
 BATCH_JOBS = {
     "decode_telemetry": telemetry.decode_telemetry, "telemetry_rejects": telemetry.telemetry_rejects,
     "dedup_telemetry": telemetry.dedup_telemetry, "device_series": telemetry.device_series,
